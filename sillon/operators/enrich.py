@@ -35,13 +35,13 @@ def yearly_crop_price(latest_quotes: DataFrame) -> DataFrame:
                  F.count("price_per_kg").alias("n_quotes")))
 
 
-def cycles_with_plots(latest_cycles: DataFrame, latest_plots: DataFrame) -> DataFrame:
-    """Each cycle left-joined to its plot; the plot's crop is kept as ``plot_crop``."""
+def cycles_with_plots(latest_cycles: DataFrame, latest_plots: DataFrame, how: str = "left") -> DataFrame:
+    """Each cycle joined to its plot (``how``); the plot's crop is kept as ``plot_crop``."""
     plot_side = latest_plots.select(
         "plot_id", "station_id", "area_ha", F.col("crop").alias("plot_crop"), "soil_type", "ph",
         "nitrogen_ppm", "phosphorus_ppm", "potassium_ppm", "organic_pct", "water_retention",
         "analysis_year")
-    return latest_cycles.join(plot_side, "plot_id", "left")
+    return latest_cycles.join(plot_side, "plot_id", how)
 
 
 def cycle_weather_summary(latest_cycles: DataFrame, latest_plots: DataFrame,

@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sillon.operators import cleaning
+from sillon.config import CORRELATION_COLUMNS
+from sillon.operators import alerts, cleaning, profiling, reports, validation
 from sillon.operators.enrich import cycle_weather_summary as _cycle_weather_summary
 from sillon.operators.enrich import cycles_with_plots, indicators_only
 from sillon.operators.range_join import attach_agronomic_scores
 from sillon.plans.farm import Farm
+from sillon.session import run_timestamp
 
 
 # ---------------------------------------------------------------- cleaning
@@ -86,6 +88,174 @@ def cycle_indicators(spark: SparkSession, root: str) -> DataFrame:
 def agronomic_scores(spark: SparkSession, root: str) -> DataFrame:
     """Rain, stress and soil scores and yield factor of cycles that saw weather."""
     farm = Farm(spark, root)
-    cycles = cycles_with_plots(farm.latest_cycles, farm.latest_plots.where(F.col("plot_id").isNotNull()))
-    with_plot = cycles.join(farm.latest_plots.select("plot_id"), "plot_id", "left_semi")
+    with_plot = cycles_with_plots(farm.latest_cycles, farm.latest_plots, how="inner")
     return attach_agronomic_scores(with_plot, farm.weather_clean)
+
+
+def weekly_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly station weather over Monday-start weeks."""
+    return reports.weekly_weather(Farm(spark, root).weather_clean)
+
+
+def cycle_calendar(spark: SparkSession, root: str, first_year: int = 2019, last_year: int = 2025) -> DataFrame:
+    """Planned long- and short-rains windows of every plot and year."""
+    return reports.cycle_calendar(Farm(spark, root).tables.plots, first_year, last_year)
+
+
+# ---------------------------------------------------------------- alerts
+
+def generate_alerts(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+    """Water-deficit and heat-stress alerts of the flagged cycles."""
+    return alerts.generate_alerts(Farm(spark, root).enriched, run_timestamp(run_ts))
+
+
+def flagged_cycles(spark: SparkSession, root: str, which: str = "any") -> DataFrame:
+    """Cycles carrying a deficit alert, a heat alert, or either."""
+    return alerts.flagged_cycles(Farm(spark, root).enriched, which)
+
+
+def query_alerts(spark: SparkSession, root: str, resolved: bool = False, run_ts=None) -> DataFrame:
+    """Alerts in one resolved state, newest first."""
+    return alerts.query_alerts(generate_alerts(spark, root, run_ts), resolved)
+
+
+# ---------------------------------------------------------------- reports
+
+def weather_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return reports.weather_kpis(Farm(spark, root).weather_clean)
+
+
+def plot_performance(spark: SparkSession, root: str) -> DataFrame:
+    return reports.plot_performance(Farm(spark, root).enriched)
+
+
+def farm_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return reports.farm_kpis(reports.plot_performance(Farm(spark, root).enriched))
+
+
+def overview_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return reports.overview_kpis(Farm(spark, root).enriched)
+
+
+def yield_by_crop(spark: SparkSession, root: str) -> DataFrame:
+    return reports.yield_by_crop(Farm(spark, root).enriched)
+
+
+def yield_by_season(spark: SparkSession, root: str) -> DataFrame:
+    return reports.yield_by_season(Farm(spark, root).enriched)
+
+
+def fertility_by_plot(spark: SparkSession, root: str) -> DataFrame:
+    return reports.fertility_by_plot(Farm(spark, root).enriched)
+
+
+def crop_economics(spark: SparkSession, root: str) -> DataFrame:
+    return reports.crop_economics(Farm(spark, root).enriched)
+
+
+def profitability(spark: SparkSession, root: str) -> DataFrame:
+    return reports.profitability(Farm(spark, root).enriched)
+
+
+def margin_by_season(spark: SparkSession, root: str) -> DataFrame:
+    return reports.margin_by_season(Farm(spark, root).enriched)
+
+
+def alerts_by_plot(spark: SparkSession, root: str) -> DataFrame:
+    return reports.alerts_by_plot(Farm(spark, root).enriched)
+
+
+def alert_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return reports.alert_breakdown(Farm(spark, root).enriched)
+
+
+def alerted_plots(spark: SparkSession, root: str, max_ids: int = 50) -> DataFrame:
+    return reports.alerted_plots(Farm(spark, root).enriched, max_ids)
+
+
+def rank_plot_performance(spark: SparkSession, root: str) -> DataFrame:
+    return reports.rank_plot_performance(reports.plot_performance(Farm(spark, root).enriched))
+
+
+def list_plots(spark: SparkSession, root: str, crop: str | None = None) -> DataFrame:
+    return reports.list_plots(Farm(spark, root).latest_plots, crop)
+
+
+def query_production(spark: SparkSession, root: str, year: int | None = None, crop: str | None = None,
+                     plot_id: str | None = None, limit: int = 100) -> DataFrame:
+    return reports.query_production(Farm(spark, root).latest_cycles, year, crop, plot_id, limit)
+
+
+def query_weather(spark: SparkSession, root: str, start=None, end=None, station_id: int | None = None,
+                  limit: int = 90) -> DataFrame:
+    return reports.query_weather(Farm(spark, root).weather_clean, start, end, station_id, limit)
+
+
+def price_series(spark: SparkSession, root: str, crop: str = "Maïs", market_id: int | None = None) -> DataFrame:
+    return reports.price_series(Farm(spark, root).latest_quotes, crop, market_id)
+
+
+def distinct_crops(spark: SparkSession, root: str) -> DataFrame:
+    return reports.distinct_crops(Farm(spark, root).latest_cycles)
+
+
+def forecast_calendar(spark: SparkSession, root: str) -> DataFrame:
+    return reports.forecast_calendar(Farm(spark, root).latest_quotes)
+
+
+# ---------------------------------------------------------------- profiles
+
+def null_profile(spark: SparkSession, root: str, table: str = "crop_cycles") -> DataFrame:
+    """Type and NULL count of every column of one raw table."""
+    return profiling.null_profile(Farm(spark, root).tables.raw(table))
+
+
+def describe_enriched(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.describe(Farm(spark, root).enriched)
+
+
+def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.correlation_matrix(Farm(spark, root).enriched, CORRELATION_COLUMNS)
+
+
+def top_correlations(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.top_correlations(correlation_matrix(spark, root))
+
+
+def yield_box_stats(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.box_stats(Farm(spark, root).enriched, "yield_t_ha", "crop")
+
+
+def value_histogram(spark: SparkSession, root: str, column: str = "yield_t_ha", bins: int = 20) -> DataFrame:
+    return profiling.histogram(Farm(spark, root).enriched, column, bins)
+
+
+def run_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row and column counts at each stage of the enrichment run."""
+    farm = Farm(spark, root)
+    enriched = farm.enriched
+    return profiling.stage_counts([
+        ("weather_raw", farm.tables.weather_daily),
+        ("weather_clean", farm.weather_clean),
+        ("cycles_raw", farm.tables.crop_cycles),
+        ("cycles_latest", farm.latest_cycles),
+        ("plots_latest", farm.latest_plots),
+        ("market_latest", farm.latest_quotes),
+        ("enriched", enriched),
+        ("deficit_alerts", enriched.where(F.col("deficit_alert") == 1)),
+        ("heat_alerts", enriched.where(F.col("heat_alert") == 1)),
+    ])
+
+
+# ---------------------------------------------------------------- validation
+
+def validate_scenarios(spark: SparkSession, root: str) -> DataFrame:
+    """What-if requests with defaults applied, accepted or rejected with reasons."""
+    farm = Farm(spark, root)
+    return validation.validate_scenarios(farm.tables.scenarios, farm.latest_cycles.select("crop"))
+
+
+def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Key, reference and precision violations in the raw tables."""
+    t = Farm(spark, root).tables
+    return validation.constraint_violations(t.plots, t.stations, t.weather_daily, t.crop_cycles)

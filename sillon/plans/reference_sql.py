@@ -211,3 +211,254 @@ SELECT station_id, CAST(date_trunc('week', date) AS DATE) AS week_start,
        CAST(sum(heat_stress) AS BIGINT) AS stress_days,
        {_r(_dsum('balance_mm'), 2)} AS balance_mm
 FROM clean_weather GROUP BY station_id, date_trunc('week', date)"""
+
+_ENRICHED_SQL_PREFIX = f"WITH {_ENRICH_CTES}"
+
+AGRONOMIC_SCORES_SQL = f"""WITH {_ENRICH_CTES},
+scores AS (
+  SELECT cyc.cid, {_dmean('w.rain_mm')} AS rain_mean,
+         {_dmean('CAST(w.heat_stress AS DOUBLE)')} AS stress_mean
+  FROM cyc JOIN clean_weather w
+    ON w.station_id = cyc.station_id AND w.date BETWEEN cyc.sow_date AND cyc.harvest_date
+  WHERE cyc.station_id IS NOT NULL
+  GROUP BY cyc.cid),
+parts AS (
+  SELECT c.plot_id, c.year, c.season, c.yield_t_ha, c.area_ha,
+         CASE WHEN s.rain_mean / 5.0 < 0.5 THEN 0.5 WHEN s.rain_mean / 5.0 > 1.3 THEN 1.3
+              ELSE s.rain_mean / 5.0 END AS rain_s,
+         1.0::DOUBLE - 0.4::DOUBLE * s.stress_mean AS stress_s,
+         (c.ph / 7.0::DOUBLE) * (c.organic_pct / 3.0::DOUBLE) AS soil_s
+  FROM cyc c JOIN scores s ON s.cid = c.cid
+  WHERE c.plot_id IN (SELECT plot_id FROM latest_plots))
+SELECT plot_id, year, season, {_r('rain_s', 3)} AS rain_score, {_r('stress_s', 3)} AS stress_score,
+       {_r('soil_s', 3)} AS soil_score,
+       CASE WHEN rain_s * stress_s * soil_s < 0.5 THEN 0.5 WHEN rain_s * stress_s * soil_s > 1.4 THEN 1.4
+            ELSE rain_s * stress_s * soil_s END AS yield_factor,
+       {_r('yield_t_ha * area_ha', 2)} AS production_t
+FROM parts"""
+
+WEATHER_KPIS_SQL = f"""WITH {CTE_DEDUP_WEATHER},{CTE_CLAMPED},{CTE_CLEAN_WEATHER}
+SELECT {_dmean('temp_mean')} AS temp_mean, {_dsum('rain_mm')} AS rain_total_mm,
+       CAST(sum(heat_stress) AS BIGINT) AS stress_days, {_dmean('balance_mm')} AS balance_mean_mm,
+       count(*) AS n_days
+FROM clean_weather"""
+
+CYCLE_CALENDAR_SQL = """
+SELECT p.plot_id, CAST(y.year AS INTEGER) AS year, s.season,
+       make_date(CAST(y.year AS BIGINT), s.m0, s.d0) AS window_start,
+       make_date(CAST(y.year AS BIGINT), s.m1, s.d1) AS window_end,
+       CAST(make_date(CAST(y.year AS BIGINT), s.m1, s.d1) - make_date(CAST(y.year AS BIGINT), s.m0, s.d0) + 1
+            AS INTEGER) AS window_days
+FROM (SELECT DISTINCT plot_id FROM plots) p
+CROSS JOIN range(2019, 2026) y(year)
+CROSS JOIN (VALUES ('Grande Saison Pluies', 5, 1, 8, 15), ('Petite Saison Pluies', 9, 1, 11, 30))
+           s(season, m0, d0, m1, d1)"""
+
+FLAGGED_CYCLES_SQL = f"""{_ENRICHED_SQL_PREFIX}
+SELECT plot_id, crop, year, season, yield_t_ha, balance_total_mm, stress_days, rain_total_mm,
+       deficit_alert, heat_alert
+FROM enriched_full WHERE deficit_alert = 1 OR heat_alert = 1"""
+
+CTE_PLOT_PERFORMANCE = """
+plot_performance AS (
+  SELECT plot_id, crop, year, avg(yield_t_ha) AS yield_mean, avg(margin_per_ha) AS margin_mean,
+         avg(fertility_index) AS fertility_mean, CAST(sum(deficit_alert) AS BIGINT) AS deficit_alerts,
+         CAST(sum(heat_alert) AS BIGINT) AS heat_alerts, count(*) AS n_cycles
+  FROM enriched_full GROUP BY plot_id, crop, year)"""
+
+PLOT_PERFORMANCE_SQL = f"{_ENRICHED_SQL_PREFIX},{CTE_PLOT_PERFORMANCE} SELECT * FROM plot_performance"
+
+FARM_KPIS_SQL = f"""{_ENRICHED_SQL_PREFIX},{CTE_PLOT_PERFORMANCE}
+SELECT {_r('avg(yield_mean)', 3)} AS yield_mean, {_r('avg(margin_mean)', 0)} AS margin_mean,
+       count(DISTINCT plot_id) AS n_plots, CAST(sum(deficit_alerts + heat_alerts) AS BIGINT) AS total_alerts
+FROM plot_performance"""
+
+OVERVIEW_KPIS_SQL = f"""{_ENRICHED_SQL_PREFIX}
+SELECT avg(yield_t_ha) AS yield_mean, avg(margin_per_ha) / 1000.0 AS margin_mean_k,
+       CAST(sum(deficit_alert) AS BIGINT) AS deficit_alerts, CAST(sum(heat_alert) AS BIGINT) AS heat_alerts,
+       {_dsum('production_t')} AS production_total_t
+FROM enriched_full"""
+
+YIELD_BY_CROP_SQL = f"""{_ENRICHED_SQL_PREFIX}
+SELECT crop, avg(yield_t_ha) AS yield_mean FROM enriched_full GROUP BY crop ORDER BY yield_mean, crop"""
+
+YIELD_BY_SEASON_SQL = f"""{_ENRICHED_SQL_PREFIX}
+SELECT year, season, concat_ws(' — ', CAST(year AS VARCHAR), season) AS period, avg(yield_t_ha) AS yield_mean
+FROM enriched_full GROUP BY year, season"""
+
+FERTILITY_BY_PLOT_SQL = f"""{_ENRICHED_SQL_PREFIX}
+SELECT plot_id, avg(fertility_index) AS fertility_mean FROM enriched_full GROUP BY plot_id"""
+
+CROP_ECONOMICS_SQL = f"""{_ENRICHED_SQL_PREFIX}
+SELECT crop, avg(margin_per_ha) / 1000.0 AS margin_k, avg(revenue_per_ha) / 1000.0 AS revenue_k,
+       avg(cost_per_ha) / 1000.0 AS cost_k
+FROM enriched_full GROUP BY crop"""
+
+PROFITABILITY_SQL = f"""{_ENRICHED_SQL_PREFIX}
+SELECT crop, year, season, {_r('avg(yield_t_ha)', 0)} AS yield_mean, {_r(_dsum('production_t'), 0)} AS production_t,
+       {_r('avg(revenue_per_ha)', 0)} AS revenue_mean, {_r('avg(cost_per_ha)', 0)} AS cost_mean,
+       {_r('avg(margin_per_ha)', 0)} AS margin_mean
+FROM enriched_full GROUP BY crop, year, season"""
+
+MARGIN_BY_SEASON_SQL = f"""{_ENRICHED_SQL_PREFIX}
+SELECT season, year, avg(margin_per_ha) AS margin_mean FROM enriched_full GROUP BY season, year"""
+
+ALERTS_BY_PLOT_SQL = f"""{_ENRICHED_SQL_PREFIX}
+SELECT plot_id, CAST(sum(deficit_alert) AS BIGINT) AS deficit_alerts, CAST(sum(heat_alert) AS BIGINT) AS heat_alerts
+FROM enriched_full GROUP BY plot_id"""
+
+ALERT_BREAKDOWN_SQL = f"""{_ENRICHED_SQL_PREFIX},
+counts AS (
+  SELECT count(*) FILTER (WHERE deficit_alert = 1) AS deficit, count(*) FILTER (WHERE heat_alert = 1) AS heat,
+         count(*) FILTER (WHERE deficit_alert = 1 AND heat_alert = 1) AS both_,
+         count(*) FILTER (WHERE deficit_alert = 0 AND heat_alert = 0) AS none_, count(*) AS total
+  FROM enriched_full)
+SELECT category, n_cycles, 100.0 * n_cycles / NULLIF(total, 0) AS share_pct FROM (
+  SELECT 'deficit' AS category, deficit AS n_cycles, total FROM counts UNION ALL
+  SELECT 'heat', heat, total FROM counts UNION ALL
+  SELECT 'both', both_, total FROM counts UNION ALL
+  SELECT 'none', none_, total FROM counts)"""
+
+ALERTED_PLOTS_SQL = f"""{_ENRICHED_SQL_PREFIX},
+fired AS (
+  SELECT plot_id, 'DEFICIT_HYDRIQUE' AS alert_type FROM enriched_full WHERE deficit_alert = 1
+  UNION ALL SELECT plot_id, 'STRESS_THERMIQUE' FROM enriched_full WHERE heat_alert = 1),
+firsts AS (
+  SELECT alert_type, string_agg(plot_id, ', ' ORDER BY plot_id) AS plot_ids FROM (
+    SELECT alert_type, plot_id, row_number() OVER (PARTITION BY alert_type ORDER BY plot_id) AS rn
+    FROM (SELECT DISTINCT alert_type, plot_id FROM fired)) WHERE rn <= 50 GROUP BY alert_type),
+types AS (SELECT * FROM (VALUES ('DEFICIT_HYDRIQUE'), ('STRESS_THERMIQUE')) t(alert_type))
+SELECT t.alert_type,
+       (SELECT count(*) FROM fired f WHERE f.alert_type = t.alert_type) AS n_cycles,
+       (SELECT count(DISTINCT plot_id) FROM fired f WHERE f.alert_type = t.alert_type) AS n_plots,
+       coalesce(fi.plot_ids, '') AS plot_ids
+FROM types t LEFT JOIN firsts fi ON fi.alert_type = t.alert_type"""
+
+RANK_PLOT_PERFORMANCE_SQL = f"""{_ENRICHED_SQL_PREFIX},{CTE_PLOT_PERFORMANCE},
+rounded AS (
+  SELECT plot_id, crop, year, {_r('yield_mean', 2)} AS yield_mean, {_r('margin_mean', 2)} AS margin_mean,
+         {_r('fertility_mean', 2)} AS fertility_mean, deficit_alerts, heat_alerts FROM plot_performance)
+SELECT CAST(row_number() OVER (ORDER BY yield_mean DESC NULLS LAST, plot_id NULLS LAST, crop NULLS LAST,
+                               year NULLS LAST) AS INTEGER) AS rank, *
+FROM rounded"""
+
+LIST_PLOTS_SQL = f"WITH {CTE_LATEST_PLOTS} SELECT * FROM latest_plots"
+
+QUERY_PRODUCTION_SQL = f"""WITH {CTE_LATEST_CYCLES}
+SELECT *, count(*) OVER () AS total FROM latest_cycles
+ORDER BY plot_id, year, season NULLS LAST LIMIT 100"""
+
+QUERY_WEATHER_SQL = f"""WITH {CTE_DEDUP_WEATHER},{CTE_CLAMPED},{CTE_CLEAN_WEATHER}
+SELECT station_id, date, temp_max, temp_min, temp_mean, rain_mm, et_mm, sunshine_h,
+       CAST(heat_stress AS INTEGER) AS heat_stress, balance_mm
+FROM clean_weather ORDER BY date DESC, station_id LIMIT 90"""
+
+PRICE_SERIES_SQL = f"""WITH {CTE_LATEST_QUOTES}
+SELECT market_id, week_end, price_per_kg FROM latest_quotes
+WHERE crop = 'Maïs' AND price_per_kg IS NOT NULL ORDER BY week_end, market_id"""
+
+DISTINCT_CROPS_SQL = f"""WITH {CTE_LATEST_CYCLES}
+SELECT crop, count(*) AS n_cycles, count(*) OVER () AS n_crops
+FROM latest_cycles WHERE crop IS NOT NULL GROUP BY crop"""
+
+FORECAST_CALENDAR_SQL = f"""WITH {CTE_LATEST_QUOTES},
+last AS (SELECT crop, max(week_end) AS last FROM latest_quotes WHERE price_per_kg > 0 GROUP BY crop)
+SELECT crop, CAST(h AS INTEGER) AS horizon,
+       CAST(last + INTERVAL 1 DAY * ((CASE WHEN isodow(last) = 7 THEN 7 ELSE 7 - isodow(last) END)
+                                     + 7 * (h - 1)) AS DATE) AS date
+FROM last CROSS JOIN range(1, 27) r(h)"""
+
+DESCRIBE_ENRICHED_SQL_COLUMNS = (
+    "duration_days", "yield_t_ha", "fertilizer_kg_ha", "irrigation_m3_ha", "pesticide_l_ha", "station_id",
+    "area_ha", "ph", "nitrogen_ppm", "phosphorus_ppm", "potassium_ppm", "organic_pct", "water_retention",
+    "analysis_year", "year", "cycle_temp_mean", "cycle_temp_max", "stress_days", "rain_total_mm",
+    "rain_mean_mm", "balance_total_mm", "et_total_mm", "sunshine_mean_h", "mean_price", "production_t",
+    "fertility_index", "climate_risk", "water_efficiency", "fertilizer_efficiency", "revenue_per_ha",
+    "cost_per_ha", "margin_per_ha", "deficit_alert", "heat_alert",
+)
+
+DESCRIBE_ENRICHED_SQL = f"""{_ENRICHED_SQL_PREFIX}
+""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS count, {_r(f'avg({c})', 3)} AS mean, "
+    f"{_r(f'stddev_samp({c})', 3)} AS std, {_r(f'min({c})', 3)} AS min, "
+    f"{_r(f'quantile_cont({c}, 0.25)', 3)} AS q25, {_r(f'quantile_cont({c}, 0.5)', 3)} AS q50, "
+    f"{_r(f'quantile_cont({c}, 0.75)', 3)} AS q75, {_r(f'max({c})', 3)} AS max FROM enriched_full"
+    for c in DESCRIBE_ENRICHED_SQL_COLUMNS)
+
+YIELD_BOX_STATS_SQL = f"""{_ENRICHED_SQL_PREFIX},
+q AS (
+  SELECT crop, count(yield_t_ha) AS n, quantile_cont(yield_t_ha, 0.25) AS q1,
+         quantile_cont(yield_t_ha, 0.5) AS median, quantile_cont(yield_t_ha, 0.75) AS q3
+  FROM enriched_full WHERE yield_t_ha IS NOT NULL GROUP BY crop)
+SELECT q.crop, q.n, q.q1, q.median, q.q3, q.q3 - q.q1 AS iqr,
+       min(e.yield_t_ha) FILTER (WHERE e.yield_t_ha >= q.q1 - 1.5 * (q.q3 - q.q1)) AS whisker_low,
+       max(e.yield_t_ha) FILTER (WHERE e.yield_t_ha <= q.q3 + 1.5 * (q.q3 - q.q1)) AS whisker_high,
+       count(*) FILTER (WHERE e.yield_t_ha < q.q1 - 1.5 * (q.q3 - q.q1)
+                          OR e.yield_t_ha > q.q3 + 1.5 * (q.q3 - q.q1)) AS n_outliers
+FROM q JOIN enriched_full e ON e.crop = q.crop AND e.yield_t_ha IS NOT NULL
+GROUP BY q.crop, q.n, q.q1, q.median, q.q3"""
+
+RUN_COUNTS_SQL = f"""{_ENRICHED_SQL_PREFIX}
+SELECT 'weather_raw' AS stage, (SELECT count(*) FROM weather_daily) AS n_rows, 11 AS n_columns
+UNION ALL SELECT 'weather_clean', (SELECT count(*) FROM clean_weather), 13
+UNION ALL SELECT 'cycles_raw', (SELECT count(*) FROM crop_cycles), 11
+UNION ALL SELECT 'cycles_latest', (SELECT count(*) FROM latest_cycles), 12
+UNION ALL SELECT 'plots_latest', (SELECT count(*) FROM latest_plots), 13
+UNION ALL SELECT 'market_latest', (SELECT count(*) FROM latest_quotes), 6
+UNION ALL SELECT 'enriched', (SELECT count(*) FROM enriched_full), 42
+UNION ALL SELECT 'deficit_alerts', (SELECT count(*) FROM enriched_full WHERE deficit_alert = 1), 42
+UNION ALL SELECT 'heat_alerts', (SELECT count(*) FROM enriched_full WHERE heat_alert = 1), 42"""
+
+CONSTRAINT_VIOLATIONS_SQL = f"""
+SELECT 'plot_id_repeated' AS kind,
+       (SELECT count(*) FROM (SELECT plot_id FROM plots GROUP BY plot_id HAVING count(*) > 1)) AS violations
+UNION ALL SELECT 'weather_key_repeated',
+       (SELECT count(*) FROM (SELECT 1 FROM weather_daily GROUP BY station_id, date HAVING count(*) > 1))
+UNION ALL SELECT 'cycle_key_repeated',
+       (SELECT count(*) FROM (SELECT 1 FROM crop_cycles GROUP BY plot_id, year, season HAVING count(*) > 1))
+UNION ALL SELECT 'cycle_unknown_plot',
+       (SELECT count(*) FROM crop_cycles c WHERE NOT EXISTS (SELECT 1 FROM plots p WHERE p.plot_id = c.plot_id))
+UNION ALL SELECT 'plot_unknown_station',
+       (SELECT count(*) FROM plots p WHERE p.station_id IS NULL
+          OR NOT EXISTS (SELECT 1 FROM stations s WHERE s.station_id = p.station_id))
+UNION ALL SELECT 'cycle_bad_date',
+       (SELECT count(*) FROM crop_cycles WHERE (sow_date IS NOT NULL AND {_iso_date('sow_date')} IS NULL)
+          OR (harvest_date IS NOT NULL AND {_iso_date('harvest_date')} IS NULL))
+UNION ALL SELECT 'yield_out_of_precision', (SELECT count(*) FROM crop_cycles WHERE abs(yield_t_ha) >= 100000)"""
+
+VALIDATE_SCENARIOS_SQL = f"""WITH {CTE_LATEST_CYCLES},
+s AS (SELECT DISTINCT * FROM scenarios),
+known AS (SELECT DISTINCT crop FROM latest_cycles WHERE crop IS NOT NULL),
+f AS (
+  SELECT s.scenario_id, s.crop,
+         coalesce(ph, 6.5) AS ph, coalesce(nitrogen_ppm, 35.0) AS nitrogen_ppm,
+         coalesce(phosphorus_ppm, 25.0) AS phosphorus_ppm, coalesce(potassium_ppm, 140.0) AS potassium_ppm,
+         coalesce(organic_pct, 3.0) AS organic_pct, coalesce(cycle_temp_mean, 28.0) AS cycle_temp_mean,
+         coalesce(rain_total_mm, 280.0) AS rain_total_mm, coalesce(balance_total_mm, 0.0) AS balance_total_mm,
+         CAST(coalesce(stress_days, 5) AS INTEGER) AS stress_days,
+         coalesce(sunshine_mean_h, 7.0) AS sunshine_mean_h,
+         CAST(coalesce(duration_days, 120) AS INTEGER) AS duration_days,
+         coalesce(fertilizer_kg_ha, 130.0) AS fertilizer_kg_ha, coalesce(irrigation_m3_ha, 380.0) AS irrigation_m3_ha,
+         k.crop IS NULL AS bad_crop
+  FROM s LEFT JOIN known k ON k.crop = s.crop),
+r AS (
+  SELECT *, list_sort(list_filter([
+      CASE WHEN ph < 4 OR ph > 9 THEN 'ph' END,
+      CASE WHEN nitrogen_ppm < 0 THEN 'nitrogen_ppm' END,
+      CASE WHEN phosphorus_ppm < 0 THEN 'phosphorus_ppm' END,
+      CASE WHEN potassium_ppm < 0 THEN 'potassium_ppm' END,
+      CASE WHEN organic_pct < 0 OR organic_pct > 10 THEN 'organic_pct' END,
+      CASE WHEN rain_total_mm < 0 THEN 'rain_total_mm' END,
+      CASE WHEN stress_days < 0 THEN 'stress_days' END,
+      CASE WHEN sunshine_mean_h < 0 THEN 'sunshine_mean_h' END,
+      CASE WHEN duration_days < 30 THEN 'duration_days' END,
+      CASE WHEN fertilizer_kg_ha < 0 THEN 'fertilizer_kg_ha' END,
+      CASE WHEN irrigation_m3_ha < 0 THEN 'irrigation_m3_ha' END,
+      CASE WHEN bad_crop THEN 'crop' END], lambda x: x IS NOT NULL)) AS reasons
+  FROM f)
+SELECT scenario_id, crop, ph, nitrogen_ppm, phosphorus_ppm, potassium_ppm, organic_pct, cycle_temp_mean,
+       rain_total_mm, balance_total_mm, stress_days, sunshine_mean_h, duration_days, fertilizer_kg_ha,
+       irrigation_m3_ha, len(reasons) = 0 AS accepted, reasons
+FROM r"""
+
+CTE_CORR_INPUT = f"{_ENRICHED_SQL_PREFIX}"

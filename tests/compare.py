@@ -37,10 +37,10 @@ def _norm(v):
         return v.isoformat(sep=" ") if (v.hour or v.minute or v.second or v.microsecond) else v.date().isoformat()
     if isinstance(v, datetime.date):
         return v.isoformat()
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0):
+        return tuple(_norm(x) for x in list(v))
     if hasattr(v, "item"):
         return v.item()
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
     return v
 
 
