@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+import sys
 
 from pyspark.sql import SparkSession
 
@@ -46,3 +47,22 @@ def run_timestamp(value: _dt.datetime | str | None = None) -> _dt.datetime:
     if isinstance(value, str):
         return _dt.datetime.fromisoformat(value)
     return value
+
+
+_SHIPPED = False
+
+
+def ship_python_code() -> None:
+    """Let Python workers run this package's functions without installing it.
+
+    Functions and classes of the package are pickled by value into the tasks
+    that need them (grouped and batched pandas UDFs), so executors only need
+    PySpark, NumPy and pandas.
+    """
+    global _SHIPPED
+    if _SHIPPED:
+        return
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules["sillon"])
+    _SHIPPED = True
