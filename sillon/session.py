@@ -36,10 +36,20 @@ def workspace(spark: SparkSession, *parts: str) -> str:
     """
     root = spark.conf.get(WORKSPACE_CONF, None)
     if not root:
-        root = os.path.join(checkpoint_dir(spark).rstrip("/"), "sillon")
+        base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+        root = os.path.join(local_path(base).rstrip("/"), "sillon")
     return os.path.join(root, *parts)
 
 
+def local_path(path: str) -> str:
+    """A ``file:`` URI as a plain path; other paths unchanged."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return path
+
+
 def run_timestamp(value: _dt.datetime | str | None = None) -> _dt.datetime:
     """The timestamp stamped on rows of one run; now (UTC, whole seconds) by default."""
     if value is None:
