@@ -1,9 +1,16 @@
 """Rounding, exact sums and null-preserving clamps.
 
 Spark's ``round`` on a double rounds half up on the value's shortest decimal
-form (2.675 -> 2.68), which is the rounding every report uses. Sums of measured
-values are taken as decimals so that they do not depend on row order or
-partitioning; the result is cast back to double.
+form (2.675 -> 2.68), which is the rounding every report uses.
+
+Sums of measured values must not depend on row order or partitioning (a
+double sum does, in its last bits, and that flips half-up rounding). They are
+taken in fixed point: each value is scaled by 10^4, rounded to a long and
+summed as a long, which is exact, associative and runs in Spark's fast
+primitive aggregation path (a wide decimal sum would fall back to BigDecimal
+arithmetic on every row). Measures are recorded to at most 4 decimals, so no
+information is lost; the long total divided by 10^4 is the correctly rounded
+double of the exact sum.
 """
 
 from __future__ import annotations
@@ -11,8 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal type used for order-independent sums of measured values.
-SUM_DECIMAL = "decimal(28,10)"
+# Fixed-point scale of exact sums: four decimals.
+SUM_SCALE = 10_000.0
 
 
 def half_up(col: Column | str, digits: int = 0) -> Column:
@@ -21,9 +28,9 @@ def half_up(col: Column | str, digits: int = 0) -> Column:
 
 
 def exact_sum(col: Column | str) -> Column:
-    """Sum of a double column computed as a decimal, so row order never changes it."""
+    """Order-independent sum of a double column (fixed point, four decimals)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c.cast(SUM_DECIMAL)).cast("double")
+    return F.sum(F.round(c * F.lit(SUM_SCALE)).cast("long")) / F.lit(SUM_SCALE)
 
 
 def exact_mean(col: Column | str) -> Column:

@@ -1,19 +1,21 @@
 """Weather each crop cycle faced: a range join of cycles to daily weather.
 
 A cycle matches the days of its plot's station with
-``sow_date <= date <= harvest_date``. Planned as two equi-joins instead of a
-nested loop:
-
-1. Cycles are reduced to their distinct windows ``(station_id, sow_date,
-   harvest_date)``; plots that share a window share one aggregation.
-2. Each window is expanded into the months it touches and equi-joined to the
-   weather on ``(station_id, month)``, with the date range kept as a residual
-   filter. A day belongs to exactly one month, so nothing is counted twice.
-
-The per-window summary is then joined back to every cycle on the window key.
-Both joins are shuffle joins on their keys; adaptive execution turns them into
-broadcasts when a side turns out small and splits skewed partitions when one
-station serves most plots.
+``sow_date <= date <= harvest_date``. Cycles are first reduced to their
+distinct windows ``(station_id, sow_date, harvest_date)``, so plots that share
+a window share one computation. Each window's sums, counts and maximum are
+then read off per-station running totals (``prefix_windows``): three calendar
+lookups per window instead of one joined row per day, so the work grows with
+windows plus station-days rather than with their product.
+
+``window_days`` keeps the direct formulation (each window expanded into the
+months it touches, equi-joined on ``(station_id, month)`` with the date range
+as a residual filter); it states the same result one row per matched day and
+serves as the reference the running-total plan is checked against.
+
+The per-window summary is joined back to every cycle on the window key; a
+shuffle join on that key, which adaptive execution splits when one station
+or one sowing date is hot.
 """
 
 from __future__ import annotations
@@ -21,7 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sillon.functions.numeric import clamp, exact_mean, exact_sum, half_up
+from sillon.functions.numeric import SUM_SCALE, clamp, exact_mean, exact_sum, half_up
+from sillon.operators import prefix_windows as pw
 
 WINDOW_KEY = ["station_id", "sow_date", "harvest_date"]
 
@@ -67,12 +70,31 @@ def summary_aggregates() -> list[Column]:
     ]
 
 
+def summary_from_totals(totals: DataFrame) -> DataFrame:
+    """The eight rounded cycle measures from per-window running-total differences."""
+    return totals.select(
+        *WINDOW_KEY,
+        half_up(pw.mean("temp_mean"), 2).alias("cycle_temp_mean"),
+        half_up(F.col("max_temp_max"), 2).alias("cycle_temp_max"),
+        F.when(F.col("cnt_heat_stress") > 0, (F.col("sum_heat_stress") / F.lit(SUM_SCALE)).cast("long"))
+         .alias("stress_days"),
+        half_up(pw.total("rain_mm"), 1).alias("rain_total_mm"),
+        half_up(pw.mean("rain_mm"), 2).alias("rain_mean_mm"),
+        half_up(pw.total("balance_mm"), 1).alias("balance_total_mm"),
+        half_up(pw.total("et_mm"), 1).alias("et_total_mm"),
+        half_up(pw.mean("sunshine_h"), 2).alias("sunshine_mean_h"),
+    ).where(F.col("cnt_heat_stress") > 0)
+
+
+def window_summary_by_days(windows: DataFrame, weather: DataFrame) -> DataFrame:
+    """The same summary from one joined row per (window, day): the direct formulation."""
+    return window_days(windows, weather).groupBy(*WINDOW_KEY).agg(*summary_aggregates())
+
+
 def attach_weather_summary(cycles_with_station: DataFrame, weather: DataFrame) -> DataFrame:
     """Left-join each cycle to the summary of its window; cycles without days get NULLs."""
     windows = cycle_windows(cycles_with_station)
-    summary = (window_days(windows, weather)
-               .groupBy(*WINDOW_KEY)
-               .agg(*summary_aggregates()))
+    summary = summary_from_totals(pw.window_totals(windows, weather))
     return cycles_with_station.join(summary, WINDOW_KEY, "left")
 
 
@@ -84,10 +106,10 @@ def attach_agronomic_scores(cycles_with_plot: DataFrame, weather: DataFrame) ->
     3 dp; the yield factor is their unrounded product clipped to [0.5, 1.4].
     """
     windows = cycle_windows(cycles_with_plot)
-    per_window = (window_days(windows, weather)
-                  .groupBy(*WINDOW_KEY)
-                  .agg(exact_mean("rain_mm").alias("_rain_mean"),
-                       exact_mean(F.col("heat_stress").cast("double")).alias("_stress_mean")))
+    per_window = (pw.window_totals(windows, weather)
+                  .where(F.col("cnt_heat_stress") > 0)
+                  .select(*WINDOW_KEY, pw.mean("rain_mm").alias("_rain_mean"),
+                          pw.mean("heat_stress").alias("_stress_mean")))
     scored = cycles_with_plot.join(per_window, WINDOW_KEY, "inner")
     rain = clamp(F.col("_rain_mean") / F.lit(5.0), 0.5, 1.3)
     stress = F.lit(1.0) - F.lit(0.4) * F.col("_stress_mean")

@@ -100,7 +100,20 @@ def test_range_join_includes_both_ends(spark):
         assert out[p].stress_days is None and out[p].rain_total_mm is None
 
 
-def test_month_bucketed_join_equals_plain_range_join(spark, small_dir):
+def test_running_totals_equal_day_by_day_summary(spark, odd_dir):
+    from sillon.operators.range_join import (cycle_windows, summary_from_totals,
+                                             window_summary_by_days)
+    from sillon.operators.prefix_windows import window_totals
+    from sillon.plans.farm import Farm
+    farm = Farm(spark, odd_dir)
+    windows = cycle_windows(enrich.cycles_with_plots(farm.latest_cycles, farm.latest_plots))
+    fast = summary_from_totals(window_totals(windows, farm.weather_clean))
+    direct = window_summary_by_days(windows, farm.weather_clean)
+    assert fast.count() == direct.count() > 0
+    assert fast.exceptAll(direct).count() == 0 and direct.exceptAll(fast).count() == 0
+
+
+def test_summary_equals_plain_range_join(spark, small_dir):
     from sillon.plans.farm import Farm
     farm = Farm(spark, small_dir)
     cyc = enrich.cycles_with_plots(farm.latest_cycles, farm.latest_plots)
