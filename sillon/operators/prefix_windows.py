@@ -68,15 +68,16 @@ def dense_calendar(weather: DataFrame, levels: int) -> DataFrame:
     return cal
 
 
-def window_totals(windows: DataFrame, weather: DataFrame) -> DataFrame:
+def window_totals(windows: DataFrame, weather: DataFrame, max_window_days: int | None = None) -> DataFrame:
     """Per window: sum (fixed point) and count of each measure, and the max of temp_max.
 
     Windows that fall outside their station's calendar, or whose station has
-    no weather, get no row.
+    no weather, get no row. ``max_window_days`` bounds the window lengths;
+    without it one aggregate over the windows measures the longest.
     """
-    # One small aggregate sizes the max table to the longest window.
-    length = F.datediff("harvest_date", "sow_date") + 1
-    levels = min(MAX_LEVELS, levels_for(windows.agg(F.max(length)).first()[0]))
+    if max_window_days is None:
+        max_window_days = windows.agg(F.max(F.datediff("harvest_date", "sow_date") + 1)).first()[0]
+    levels = min(MAX_LEVELS, levels_for(max_window_days))
     cal = dense_calendar(weather, levels)
     bounds = cal.select("station_id", "first_day", "last_day").distinct()
     clipped = (windows.join(bounds, "station_id", "inner")

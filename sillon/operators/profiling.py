@@ -64,30 +64,30 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     corr = covar_samp / (stddev_samp x * stddev_samp y), each restricted to the
     pair's complete rows; NULL for fewer than 2 rows or a zero deviation.
+    Each row is stacked into its column pairs (i <= j) and the pairs are
+    grouped: one small group per pair, combined on every task before the
+    shuffle, so the stacking never crosses the network.
     """
     cols = list(columns)
-    aggs, pairs = [], []
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            xa, xb = F.col(a).cast("double"), F.col(b).cast("double")
-            both = xa.isNotNull() & xb.isNotNull()
-            aggs += [F.count_if(both).alias(f"n_{i}_{j}"),
-                     F.covar_samp(F.when(both, xa), F.when(both, xb)).alias(f"cov_{i}_{j}"),
-                     F.stddev_samp(F.when(both, xa)).alias(f"sa_{i}_{j}"),
-                     F.stddev_samp(F.when(both, xb)).alias(f"sb_{i}_{j}")]
-            pairs.append((i, j))
-    stats = df.agg(*aggs)
-    structs = []
-    for i, j in pairs:
-        n = F.col(f"n_{i}_{j}")
-        corr = F.when(n >= 2, F.try_divide(F.col(f"cov_{i}_{j}"), F.col(f"sa_{i}_{j}") * F.col(f"sb_{i}_{j}")))
-        structs.append(F.struct(F.lit(cols[i]).alias("x"), F.lit(cols[j]).alias("y"),
-                                corr.alias("corr"), n.cast("long").alias("n_pairs")))
-        if i != j:
-            structs.append(F.struct(F.lit(cols[j]).alias("x"), F.lit(cols[i]).alias("y"),
-                                    corr.alias("corr"), n.cast("long").alias("n_pairs")))
-    return stats.select(F.inline(F.array(*structs)))
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    stacked = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
+                 F.col(cols[i]).cast("double").alias("a"), F.col(cols[j]).cast("double").alias("b"))
+        for i, j in pairs])))
+    stats = (stacked.where(F.col("a").isNotNull() & F.col("b").isNotNull())
+             .groupBy("i", "j")
+             .agg(F.count(F.lit(1)).alias("n"), F.covar_samp("a", "b").alias("cov"),
+                  F.stddev_samp("a").alias("sa"), F.stddev_samp("b").alias("sb")))
+    spark = df.sparkSession
+    names = spark.createDataFrame([(i, j, cols[i], cols[j]) for i, j in pairs],
+                                  "i int, j int, x string, y string")
+    per_pair = names.join(stats, ["i", "j"], "left")
+    corr = F.when(F.col("n") >= 2, F.try_divide(F.col("cov"), F.col("sa") * F.col("sb")))
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
+    upper = per_pair.select("x", "y", corr.alias("corr"), n.alias("n_pairs"))
+    lower = per_pair.where(F.col("i") != F.col("j")).select(
+        F.col("y").alias("x"), F.col("x").alias("y"), corr.alias("corr"), n.alias("n_pairs"))
+    return upper.unionByName(lower)
 
 
 def top_correlations(matrix: DataFrame, target: str = "yield_t_ha", k: int = 8) -> DataFrame:

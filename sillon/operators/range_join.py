@@ -91,10 +91,14 @@ def window_summary_by_days(windows: DataFrame, weather: DataFrame) -> DataFrame:
     return window_days(windows, weather).groupBy(*WINDOW_KEY).agg(*summary_aggregates())
 
 
-def attach_weather_summary(cycles_with_station: DataFrame, weather: DataFrame) -> DataFrame:
-    """Left-join each cycle to the summary of its window; cycles without days get NULLs."""
+def attach_weather_summary(cycles_with_station: DataFrame, weather: DataFrame,
+                           max_window_days: int | None = None) -> DataFrame:
+    """Left-join each cycle to the summary of its window; cycles without days get NULLs.
+
+    ``max_window_days`` is an upper bound of the window lengths, if known.
+    """
     windows = cycle_windows(cycles_with_station)
-    summary = summary_from_totals(pw.window_totals(windows, weather))
+    summary = summary_from_totals(pw.window_totals(windows, weather, max_window_days))
     return cycles_with_station.join(summary, WINDOW_KEY, "left")
 
 

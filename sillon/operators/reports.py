@@ -62,6 +62,11 @@ def query_weather(weather: DataFrame, start: str | _dt.date | None = None,
 
 # ---------------------------------------------------------------- plots and cycles
 
+def filter_crops(df: DataFrame, crops) -> DataFrame:
+    """Rows whose crop is one of ``crops`` (exact text)."""
+    return df.where(F.col("crop").isin(list(crops)))
+
+
 def list_plots(plots: DataFrame, crop: str | None = None) -> DataFrame:
     """Plots, optionally only those whose crop text equals ``crop`` exactly."""
     return plots if crop is None else plots.where(F.col("crop") == F.lit(crop))

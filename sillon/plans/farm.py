@@ -4,26 +4,82 @@
 current cycles, plots and quotes, cleaned weather, enriched cycles. Report
 functions take these frames, so every report over the same ``Farm`` shares one
 plan prefix instead of re-deriving it.
+
+The enrichment job writes cleaned weather and enriched cycles together with a
+fingerprint of the inputs they came from. When those tables exist for the same
+inputs, ``Farm`` reads them instead of recomputing the whole enrichment, the
+way reports read a materialised table. Inputs are fingerprinted by file size
+and modification time, so this reuse applies to tables on a file system.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sillon.config import AGRONOMY, Agronomy
+from sillon.functions.calendar import parse_iso_date
 from sillon.operators import cleaning, enrich
-from sillon.sources.tables import FarmTables
+from sillon.session import local_path, workspace
+from sillon.sources.tables import FarmTables, table_path
+
+FINGERPRINT_FILE = "_inputs.json"
+
+
+def input_fingerprint(root: str) -> str | None:
+    """Hash of the raw tables' paths, sizes and modification times; None off a file system."""
+    if "://" in root and not root.startswith("file:"):
+        return None
+    root = local_path(root)
+    h = hashlib.sha1(os.path.abspath(root).encode())
+    for name in sorted(("stations", "plots", "weather_daily", "weather_payloads", "crop_cycles",
+                        "market_quotes", "scenarios")):
+        path = table_path(root, name)
+        files = [path] if os.path.isfile(path) else sorted(
+            os.path.join(d, f) for d, _, fs in os.walk(path) for f in fs) if os.path.isdir(path) else []
+        for full in files:
+            st = os.stat(full)
+            h.update(f"{full}:{st.st_size}:{int(st.st_mtime)}".encode())
+    return h.hexdigest()[:16]
 
 
 class Farm:
-    def __init__(self, spark: SparkSession, root: str, cfg: Agronomy = AGRONOMY):
+    def __init__(self, spark: SparkSession, root: str, cfg: Agronomy = AGRONOMY, reuse: bool = True):
         self.spark = spark
         self.root = root
         self.cfg = cfg
+        self.reuse = reuse
         self.tables = FarmTables(spark, root)
 
+    def _materialized(self, name: str) -> DataFrame | None:
+        """A table the enrichment job wrote for these same inputs, if any."""
+        if not self.reuse:
+            return None
+        fp = input_fingerprint(self.root)
+        out = local_path(default_enrichment_dir(self.spark, self.root))
+        marker = os.path.join(out, FINGERPRINT_FILE)
+        if fp is None or not os.path.exists(marker):
+            return None
+        with open(marker) as fh:
+            if json.load(fh).get("fingerprint") != fp:
+                return None
+        path = os.path.join(out, name)
+        if not os.path.exists(os.path.join(path, "_SUCCESS")):
+            return None
+        return self.spark.read.parquet(path)
+
+    @cached_property
+    def max_window_days(self) -> int | None:
+        """Longest sowing-to-harvest span over all raw cycle rows (a bound for range lookups)."""
+        c = self.tables.crop_cycles
+        span = F.datediff(parse_iso_date(F.col("harvest_date")), parse_iso_date(F.col("sow_date"))) + 1
+        return c.agg(F.max(span)).first()[0]
+
     @cached_property
     def latest_plots(self) -> DataFrame:
         return cleaning.latest_plots(self.tables.plots)
@@ -42,6 +98,9 @@ class Farm:
 
     @cached_property
     def weather_clean(self) -> DataFrame:
+        saved = self._materialized("clean_weather")
+        if saved is not None:
+            return saved.select(*CLEAN_WEATHER_COLUMNS)
         return cleaning.clean_weather(self.tables.weather_daily, self.cfg)
 
     @cached_property
@@ -50,5 +109,38 @@ class Farm:
 
     @cached_property
     def enriched(self) -> DataFrame:
+        saved = self._materialized("cycles")
+        if saved is not None:
+            return saved.select(*enrich.ENRICHED_COLUMNS)
         return enrich.enrich_cycles(self.latest_cycles, self.latest_plots, self.weather_clean,
-                                    self.crop_prices, self.cfg)
+                                    self.crop_prices, self.cfg, max_window_days=self.max_window_days)
+
+
+CLEAN_WEATHER_COLUMNS = ("station_id", "date", "temp_max", "temp_min", "temp_mean", "rain_mm", "rain_hours",
+                         "et_mm", "sunshine_h", "wind_max_kmh", "heat_stress", "balance_mm", "loaded_at")
+
+
+def default_enrichment_dir(spark: SparkSession, root: str) -> str:
+    """Where the enrichment job writes for the tables under ``root`` (one folder per input folder)."""
+    key = hashlib.sha1(os.path.abspath(local_path(root)).encode()).hexdigest()[:16]
+    return workspace(spark, "enriched", key)
+
+
+def _write_mark(out: str, record: dict) -> None:
+    out = local_path(out)
+    os.makedirs(out, exist_ok=True)
+    tmp = os.path.join(out, FINGERPRINT_FILE + ".tmp")
+    with open(tmp, "w") as fh:
+        json.dump(record, fh)
+    os.replace(tmp, os.path.join(out, FINGERPRINT_FILE))
+
+
+def mark_inputs(root: str, out: str) -> None:
+    """Record which inputs the tables under ``out`` were computed from."""
+    _write_mark(out, {"fingerprint": input_fingerprint(root), "root": root})
+
+
+def clear_mark(out: str) -> None:
+    """Mark the tables under ``out`` as being rewritten, so nothing reuses them meanwhile."""
+    if os.path.exists(os.path.join(local_path(out), FINGERPRINT_FILE)):
+        _write_mark(out, {"fingerprint": None, "state": "writing"})

@@ -20,30 +20,15 @@ from sillon.functions.numeric import half_up
 from sillon.models import forecast, isolation, segmentation, yield_model
 from sillon.operators import profiling, validation
 from sillon.operators.quantiles import exact_quantile
-from sillon.plans.farm import Farm
-from sillon.session import run_timestamp, workspace
-from sillon.sources.schemas import RAW_TABLES
-from sillon.sources.tables import table_path
+from sillon.plans.farm import Farm, input_fingerprint
+from sillon.session import checkpoint_dir, run_timestamp, workspace
 
 KEY = ["plot_id", "year", "season"]
 
 
-def input_fingerprint(root: str) -> str:
-    """Short hash of the raw tables' paths, sizes and modification times."""
-    h = hashlib.sha1(os.path.abspath(root).encode())
-    for name in sorted(RAW_TABLES):
-        path = table_path(root, name)
-        for dirpath, _, files in sorted(os.walk(path)) if os.path.isdir(path) else [("", [], [path])]:
-            for f in sorted(files):
-                full = os.path.join(dirpath, f) if dirpath else f
-                if os.path.exists(full):
-                    st = os.stat(full)
-                    h.update(f"{full}:{st.st_size}:{int(st.st_mtime)}".encode())
-    return h.hexdigest()[:16]
-
-
 def model_dir(spark: SparkSession, root: str, name: str) -> str:
-    return workspace(spark, "models", input_fingerprint(root), name)
+    fp = input_fingerprint(root) or hashlib.sha1(root.encode()).hexdigest()[:16]
+    return workspace(spark, "models", fp, name)
 
 
 # ---------------------------------------------------------------- yield model
@@ -163,7 +148,7 @@ def standardize_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 def segment_plots(spark: SparkSession, root: str) -> DataFrame:
     """Three k-means performance segments of the plots, 0 the best by mean yield."""
-    prof = plot_profile(spark, root).cache()
+    prof = plot_profile(spark, root)
     stats = segmentation.scaling_stats(prof)
     segments, model = segmentation.segment(prof, segmentation.standardize(prof, stats))
     segmentation.save(spark, model, stats, model_dir(spark, root, "segments"))
@@ -181,7 +166,7 @@ def _elbow(spark: SparkSession, root: str):
     """k-means partitions for k = 2..7, fitted once per input version and process."""
     key = (os.path.abspath(root), input_fingerprint(root))
     if key not in _ELBOW_RESULTS:
-        _ELBOW_RESULTS[key] = segmentation.elbow_and_silhouette(standardize_profiles(spark, root).cache())
+        _ELBOW_RESULTS[key] = segmentation.elbow_and_silhouette(standardize_profiles(spark, root))
     return _ELBOW_RESULTS[key]
 
 
@@ -197,7 +182,7 @@ def kmeans_silhouette(spark: SparkSession, root: str) -> DataFrame:
 
 def _price_parts(spark: SparkSession, root: str):
     series = forecast.weekly_series(Farm(spark, root).latest_quotes)
-    coefs = forecast.fit_models(series).cache()
+    coefs = forecast.fit_models(series)
     return series, forecast.components(coefs, series)
 
 
@@ -214,6 +199,11 @@ def forecast_mape(spark: SparkSession, root: str) -> DataFrame:
     return forecast.in_sample_mape(series, parts)
 
 
+def query_forecasts(spark: SparkSession, root: str, crop: str | None = None) -> DataFrame:
+    """Forecast prices (whole FCFA), optionally of one crop."""
+    return forecast.query_forecasts(_price_parts(spark, root)[1], crop)
+
+
 def price_timeline(spark: SparkSession, root: str, crop: str | None = None) -> DataFrame:
     series, parts = _price_parts(spark, root)
     return forecast.price_timeline(series, parts, crop)
@@ -223,10 +213,9 @@ def price_timeline(spark: SparkSession, root: str, crop: str | None = None) -> D
 
 def _scored_cycles(spark: SparkSession, root: str) -> DataFrame:
     feats = list(MODELS.features_anomaly)
-    rows = (Farm(spark, root).enriched.na.drop(subset=feats)
-            .select(*KEY, "crop", *feats)).cache()
+    rows = Farm(spark, root).enriched.na.drop(subset=feats).select(*KEY, "crop", *feats)
     forest, psi = isolation.fit_forest(rows, feats, KEY)
-    return isolation.score(rows, feats, forest, psi).cache()
+    return isolation.score(rows, feats, forest, psi)
 
 
 def anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -237,7 +226,10 @@ def anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _flags(spark: SparkSession, root: str) -> DataFrame:
-    scored = _scored_cycles(spark, root)
+    # The threshold takes several passes over the scores: write them once to the
+    # shared checkpoint folder instead of scoring every cycle again per pass.
+    checkpoint_dir(spark)
+    scored = _scored_cycles(spark, root).checkpoint(eager=True)
     threshold = exact_quantile(scored, "anomaly_score", MODELS.anomaly_share)
     return isolation.flag(scored, threshold)
 

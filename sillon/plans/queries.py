@@ -7,16 +7,18 @@ defaults a caller of the service would get.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sillon.config import CORRELATION_COLUMNS
 from sillon.operators import alerts, cleaning, profiling, reports, validation
 from sillon.operators.enrich import cycle_weather_summary as _cycle_weather_summary
-from sillon.operators.enrich import cycles_with_plots, indicators_only
+from sillon.operators.enrich import ENRICHED_COLUMNS, cycles_with_plots, indicators_only
 from sillon.operators.range_join import attach_agronomic_scores
-from sillon.plans.farm import Farm
-from sillon.session import run_timestamp
+from sillon.plans.farm import Farm, clear_mark, default_enrichment_dir, mark_inputs
+from sillon.session import run_timestamp, workspace
 
 
 # ---------------------------------------------------------------- cleaning
@@ -75,11 +77,41 @@ def yearly_crop_price(spark: SparkSession, root: str) -> DataFrame:
     return Farm(spark, root).crop_prices
 
 
-def enrich_cycles(spark: SparkSession, root: str) -> DataFrame:
-    """Each current cycle with its plot, weather summary, crop price and indicators."""
+def enrich_cycles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Run the enrichment job and return the enriched cycles it wrote.
+
+    Each current cycle with its plot, weather summary, crop price and
+    indicators is written as Parquet partitioned by year, with weekly weather
+    and per-stage row counts beside it (see ``run_enrichment``). A second run
+    over the same inputs replaces them with identical tables.
+    """
+    out = out or default_enrichment_dir(spark, root)
+    run_enrichment(spark, root, out)
+    return spark.read.parquet(os.path.join(out, "cycles")).select(*ENRICHED_COLUMNS)
+
+
+def enriched_cycles(spark: SparkSession, root: str) -> DataFrame:
+    """The enriched cycles as a lazy DataFrame, without writing anything."""
     return Farm(spark, root).enriched
 
 
+def run_enrichment(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write enriched cycles (partitioned by year), cleaned and weekly weather and stage counts.
+
+    The tables are computed from the raw inputs (never from earlier output)
+    and then stamped with the inputs' fingerprint, so later reports over the
+    same inputs can read them.
+    """
+    clear_mark(out)
+    farm = Farm(spark, root, reuse=False)
+    farm.weather_clean.write.mode("overwrite").parquet(os.path.join(out, "clean_weather"))
+    farm.enriched.write.mode("overwrite").partitionBy("year").parquet(os.path.join(out, "cycles"))
+    reports.weekly_weather(farm.weather_clean).write.mode("overwrite").parquet(os.path.join(out, "weekly_weather"))
+    stage_counts(farm).write.mode("overwrite").parquet(os.path.join(out, "run_counts"))
+    mark_inputs(root, out)
+    return spark.read.parquet(os.path.join(out, "run_counts"))
+
+
 def cycle_indicators(spark: SparkSession, root: str) -> DataFrame:
     """Agronomic, climate and financial indicators of every cycle."""
     return indicators_only(Farm(spark, root).enriched)
@@ -232,7 +264,10 @@ def value_histogram(spark: SparkSession, root: str, column: str = "yield_t_ha",
 
 def run_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row and column counts at each stage of the enrichment run."""
-    farm = Farm(spark, root)
+    return stage_counts(Farm(spark, root))
+
+
+def stage_counts(farm: Farm) -> DataFrame:
     enriched = farm.enriched
     return profiling.stage_counts([
         ("weather_raw", farm.tables.weather_daily),

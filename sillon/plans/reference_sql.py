@@ -462,3 +462,62 @@ SELECT scenario_id, crop, ph, nitrogen_ppm, phosphorus_ppm, potassium_ppm, organ
 FROM r"""
 
 CTE_CORR_INPUT = f"{_ENRICHED_SQL_PREFIX}"
+
+_PAYLOAD_ARRAYS = (
+    ("temperature_2m_max", "temp_max"), ("temperature_2m_min", "temp_min"),
+    ("temperature_2m_mean", "temp_mean"), ("precipitation_sum", "rain_mm"),
+    ("precipitation_hours", "rain_hours"), ("et0_fao_evapotranspiration", "et_mm"),
+    ("sunshine_duration", "sunshine_s"), ("windspeed_10m_max", "wind_max_kmh"),
+)
+
+CTE_PAYLOAD_DAYS = f"""
+p_once AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY payload_id ORDER BY fetched_at) AS rn
+                 FROM weather_payloads) WHERE rn = 1),
+p_json AS (
+  SELECT payload_id, station_id, fetched_at, CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS b
+  FROM p_once),
+p_arrays AS (
+  SELECT payload_id, station_id, fetched_at,
+         json_transform(json_extract(b, '$.daily.time'), '["VARCHAR"]') AS a_time,
+         {", ".join(f"json_transform(json_extract(b, '$.daily.{src}'), '[\"DOUBLE\"]') AS a_{dst}"
+                    for src, dst in _PAYLOAD_ARRAYS)}
+  FROM p_json WHERE b IS NOT NULL),
+p_valid AS (
+  SELECT * FROM p_arrays
+  WHERE a_time IS NOT NULL AND {" AND ".join(f"a_{dst} IS NOT NULL AND len(a_{dst}) = len(a_time)"
+                                             for _, dst in _PAYLOAD_ARRAYS)}),
+p_days AS (
+  SELECT station_id, fetched_at, payload_id, unnest(a_time) AS time,
+         {", ".join(f"unnest(a_{dst}) AS {dst}" for _, dst in _PAYLOAD_ARRAYS)}
+  FROM p_valid),
+p_typed AS (
+  SELECT station_id, {_iso_date('time')} AS date, temp_max, temp_min, temp_mean, rain_mm, rain_hours,
+         et_mm, sunshine_s / 3600.0 AS sunshine_h, wind_max_kmh, fetched_at, payload_id
+  FROM p_days),
+payload_days AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY station_id, date ORDER BY fetched_at DESC, payload_id DESC) AS rn
+    FROM p_typed WHERE date IS NOT NULL) WHERE rn = 1)"""
+
+INGEST_WEATHER_PAYLOADS_SQL = f"""WITH {CTE_PAYLOAD_DAYS}
+SELECT *, CAST(CASE WHEN temp_max > 35 OR temp_min < 15 THEN 1 ELSE 0 END AS INTEGER) AS heat_stress,
+       rain_mm - et_mm AS balance_mm, CAST(month(date) AS INTEGER) AS month,
+       CAST(weekofyear(date) AS INTEGER) AS iso_week,
+       CASE WHEN month(date) IN (12, 1, 2) THEN 'Harmattan'
+            WHEN month(date) IN (3, 4) THEN 'Grande Saison Sèche'
+            WHEN month(date) IN (5, 6, 7) THEN 'Grande Saison Pluies'
+            WHEN month(date) = 8 THEN 'Petite Saison Sèche'
+            ELSE 'Petite Saison Pluies' END AS season
+FROM payload_days"""
+
+MERGE_WEATHER_UPDATES_SQL = f"""WITH {CTE_DEDUP_WEATHER},{CTE_PAYLOAD_DAYS},
+both_sides AS (
+  SELECT station_id, date, temp_max, temp_min, temp_mean, rain_mm, rain_hours, et_mm, sunshine_h,
+         wind_max_kmh, loaded_at AS updated_at, 'daily' AS origin, 0 AS origin_rank FROM dedup_weather
+  UNION ALL
+  SELECT station_id, date, temp_max, temp_min, temp_mean, rain_mm, rain_hours, et_mm, sunshine_h,
+         wind_max_kmh, fetched_at, 'payload', 1 FROM payload_days)
+SELECT * EXCLUDE (rn, origin_rank) FROM (
+  SELECT *, row_number() OVER (PARTITION BY station_id, date ORDER BY updated_at DESC, origin_rank DESC) AS rn
+  FROM both_sides) WHERE rn = 1"""

@@ -63,6 +63,18 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(path), schema)
 
 
+def read_table(spark: SparkSession, name: str, where: str | None = None,
+               args: dict | None = None) -> DataFrame:
+    """A catalog table or view, optionally filtered by a condition with named parameters.
+
+    ``where`` is a SQL condition using ``:name`` markers bound from ``args``
+    (values are passed as parameters, never pasted into the text).
+    """
+    if where is None:
+        return spark.table(name)
+    return spark.sql(f"SELECT * FROM IDENTIFIER(:_table) WHERE {where}", args={"_table": name, **(args or {})})
+
+
 def read_with_fallback(readers, source_col: str = "source") -> DataFrame:
     """Try ``(label, thunk)`` readers in order; return the first that resolves, tagged.
 

@@ -20,6 +20,7 @@ def spark():
     ckpt = tempfile.mkdtemp(prefix="sillon-test-", dir="/tmp")
     session = (SparkSession.builder.master("local[4]").appName("sillon-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "6g")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")

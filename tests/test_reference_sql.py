@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import diff_frames, duck_connection
+from sillon.plans import loading as ld
 from sillon.plans import queries as q
 from sillon.plans import reference_sql as R
 
@@ -49,6 +50,8 @@ CASES = {
     "run_counts": (q.run_counts, R.RUN_COUNTS_SQL),
     "validate_scenarios": (q.validate_scenarios, R.VALIDATE_SCENARIOS_SQL),
     "constraint_violations": (q.constraint_violations, R.CONSTRAINT_VIOLATIONS_SQL),
+    "ingest_weather_payloads": (ld.ingest_weather_payloads, R.INGEST_WEATHER_PAYLOADS_SQL),
+    "merge_weather_updates": (ld.merge_weather_updates, R.MERGE_WEATHER_UPDATES_SQL),
 }
 
 
@@ -60,7 +63,8 @@ def test_matches_reference_small(spark, small_dir, name):
 
 
 @pytest.mark.parametrize("name", ["enrich_cycles", "clean_weather", "latest_cycles", "validate_scenarios",
-                                  "constraint_violations", "rank_plot_performance", "alerted_plots"])
+                                  "constraint_violations", "rank_plot_performance", "alerted_plots",
+                                  "ingest_weather_payloads", "merge_weather_updates"])
 def test_matches_reference_odd(spark, odd_dir, name):
     fn, sql = CASES[name]
     expected = duck_connection(odd_dir).execute(sql).df()
