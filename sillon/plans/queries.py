@@ -16,7 +16,7 @@ from sillon.config import CORRELATION_COLUMNS
 from sillon.operators import alerts, cleaning, profiling, reports, validation
 from sillon.operators.enrich import cycle_weather_summary as _cycle_weather_summary
 from sillon.operators.enrich import ENRICHED_COLUMNS, cycles_with_plots, indicators_only
-from sillon.operators.range_join import attach_agronomic_scores
+from sillon.operators.range_join import SUMMARY_MEASURES, attach_agronomic_scores
 from sillon.plans.farm import Farm, clear_mark, default_enrichment_dir, mark_inputs
 from sillon.session import run_timestamp, workspace
 
@@ -67,7 +67,16 @@ def latest_market_quotes(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- enrichment
 
 def cycle_weather_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Weather each cycle faced at its plot's station between sowing and harvest."""
+    """Weather each cycle faced at its plot's station between sowing and harvest.
+
+    Read from the enriched cycles, which carry these measures for every
+    current cycle (and are read from the enrichment job's output when present).
+    """
+    return Farm(spark, root).enriched.select("plot_id", "year", "season", *SUMMARY_MEASURES)
+
+
+def cycle_weather_summary_only(spark: SparkSession, root: str) -> DataFrame:
+    """The same measures computed on their own, without plots' soil or prices."""
     farm = Farm(spark, root)
     return _cycle_weather_summary(farm.latest_cycles, farm.latest_plots, farm.weather_clean)
 
@@ -104,8 +113,11 @@ def run_enrichment(spark: SparkSession, root: str, out: str) -> DataFrame:
     """
     clear_mark(out)
     farm = Farm(spark, root, reuse=False)
+    # Each written table is read back and used downstream, so no step recomputes an earlier one.
     farm.weather_clean.write.mode("overwrite").parquet(os.path.join(out, "clean_weather"))
+    farm.weather_clean = spark.read.parquet(os.path.join(out, "clean_weather"))
     farm.enriched.write.mode("overwrite").partitionBy("year").parquet(os.path.join(out, "cycles"))
+    farm.enriched = spark.read.parquet(os.path.join(out, "cycles")).select(*ENRICHED_COLUMNS)
     reports.weekly_weather(farm.weather_clean).write.mode("overwrite").parquet(os.path.join(out, "weekly_weather"))
     stage_counts(farm).write.mode("overwrite").parquet(os.path.join(out, "run_counts"))
     mark_inputs(root, out)
