@@ -112,3 +112,17 @@ def test_split_depends_only_on_key(spark, small_dir):
     a = yield_model.train_test_split(feats)
     b = yield_model.train_test_split(feats.repartition(5).orderBy(F.rand(1)))
     assert a.exceptAll(b).count() == 0
+
+
+def test_forest_refit_is_deterministic(spark, small_dir):
+    farm = Farm(spark, small_dir)
+    codes = yield_model.crop_codes(farm.latest_cycles)
+    feats = yield_model.with_split(yield_model.yield_features(farm.enriched, codes))
+    n_crops = codes.count()
+    train = feats.where(F.col("split") == "train").drop("split")
+    test = feats.where(F.col("split") == "test").drop("split")
+    a = yield_model.fit_forest(train, n_crops)
+    b = yield_model.fit_forest(train.repartition(3).orderBy(F.rand(5)), n_crops)
+    pa = yield_model.holdout_predictions(a, test, codes, n_crops)
+    pb = yield_model.holdout_predictions(b, test, codes, n_crops)
+    assert pa.exceptAll(pb).count() == 0
