@@ -9,11 +9,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sillon.functions.numeric import half_up
+from sillon.operators.quantiles import exact_quantiles
 
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType, T.ByteType)
 
@@ -36,27 +38,32 @@ def numeric_columns(df: DataFrame) -> list[str]:
 
 
 def describe(df: DataFrame, columns: Sequence[str] | None = None, digits: int = 3) -> DataFrame:
-    """Count, mean, sample deviation, min, interpolated quartiles and max per numeric column."""
+    """Count, mean, sample deviation, min, interpolated quartiles and max per numeric column.
+
+    The quartiles are exact order statistics found without gathering any
+    column's values in one task (``exact_quantiles``). The numeric columns
+    are kept (memory, then disk) for the few passes this takes and released
+    afterwards; the result is one small row per column.
+    """
     cols = list(columns) if columns is not None else numeric_columns(df)
-    aggs = []
-    for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
-        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"sd{i}"),
-                 F.min(x).alias(f"min{i}"), F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{i}"),
-                 F.max(x).alias(f"max{i}")]
-    stats = df.agg(*aggs)
-    rows = F.array(*[F.struct(
-        F.lit(c).alias("column_name"),
-        F.col(f"n{i}").alias("count"),
-        half_up(F.col(f"mean{i}"), digits).alias("mean"),
-        half_up(F.col(f"sd{i}"), digits).alias("std"),
-        half_up(F.col(f"min{i}"), digits).alias("min"),
-        half_up(F.col(f"q{i}")[0], digits).alias("q25"),
-        half_up(F.col(f"q{i}")[1], digits).alias("q50"),
-        half_up(F.col(f"q{i}")[2], digits).alias("q75"),
-        half_up(F.col(f"max{i}"), digits).alias("max"))
-        for i, c in enumerate(cols)])
-    return stats.select(F.inline(rows))
+    spark = df.sparkSession
+    narrow = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        quart = exact_quantiles(narrow, cols, [0.25, 0.5, 0.75])
+        aggs = []
+        for i, c in enumerate(cols):
+            x = F.col(c)
+            aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"sd{i}"),
+                     F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}")]
+        m = narrow.agg(*aggs).first()
+    finally:
+        narrow.unpersist()
+    rows = [(c, int(m[f"n{i}"]), m[f"mean{i}"], m[f"sd{i}"], m[f"min{i}"], *quart[c], m[f"max{i}"])
+            for i, c in enumerate(cols)]
+    raw = spark.createDataFrame(rows, "column_name string, count bigint, mean double, std double, min double, "
+                                      "q25 double, q50 double, q75 double, max double")
+    return raw.select("column_name", "count", *[half_up(F.col(c), digits).alias(c) for c in
+                                                ("mean", "std", "min", "q25", "q50", "q75", "max")])
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:

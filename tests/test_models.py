@@ -126,3 +126,16 @@ def test_forest_refit_is_deterministic(spark, small_dir):
     pa = yield_model.holdout_predictions(a, test, codes, n_crops)
     pb = yield_model.holdout_predictions(b, test, codes, n_crops)
     assert pa.exceptAll(pb).count() == 0
+
+
+def test_exact_quantiles_many_columns(spark):
+    from sillon.operators.quantiles import exact_quantiles
+    rng = np.random.default_rng(9)
+    a = np.round(rng.normal(size=2000), 1)
+    b = rng.integers(0, 3, size=2000).astype(float)
+    rows = [(float(x), float(y), 5.0) for x, y in zip(a, b)] + [(None, None, None)]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    got = exact_quantiles(df, ["a", "b", "c"], [0.25, 0.5, 0.75], accuracy=100)
+    for name, vals in (("a", a), ("b", b), ("c", np.full(2000, 5.0))):
+        want = [float(np.quantile(vals, p)) for p in (0.25, 0.5, 0.75)]
+        assert all(math.isclose(g, w, abs_tol=1e-12) for g, w in zip(got[name], want)), name
