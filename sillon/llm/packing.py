@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sillon.llm.arrow import text_slices
-from sillon.llm.tokens import ByteBpe
+from sillon.llm.tokens import ByteBpe, once_per_worker
 from sillon.session import ship_python_code
 from sillon.sources.storage import WorkTables
 
@@ -38,7 +38,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     ship_python_code()
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, end = ByteBpe(tokenizer), np.uint32(end_id).astype("<u4").tobytes()
+        bpe, end = once_per_worker(ByteBpe, tokenizer), np.uint32(end_id).astype("<u4").tobytes()
         for batch in text_slices(rows, "text"):
             out = []
             for id_, text in zip(batch.column("id").to_pylist(), bpe.encode(batch.column("text").to_pylist())):

@@ -8,14 +8,29 @@ costs one dictionary lookup instead of a run of merges.
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Callable
 from itertools import islice
+from types import ModuleType
 
 import regex
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
 
 
+def once_per_worker(make: Callable, *args):
+    """``make(*args)``, kept for the later tasks of the same Python worker process.
+
+    Task functions travel by value, so their own module's globals start anew in
+    each task; a module registered in the process does not.
+    """
+    kept = sys.modules.setdefault("_sillon_worker", ModuleType("_sillon_worker")).__dict__
+    key = (make.__qualname__, *args)
+    if key not in kept:
+        kept[key] = make(*args)
+    return kept[key]
+
+
 def tokenizer_file(name: str) -> str:
     """A vocabulary file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ[TOKENIZER_DIR], name)
@@ -27,7 +42,7 @@ class WordCache:
     A cache over ``limit`` words forgets the later half: common words were met early and stay.
     """
 
-    def __init__(self, make: Callable[[list[str]], list], limit: int = 500_000):
+    def __init__(self, make: Callable[[list[str]], list], limit: int = 400_000):
         self.make, self.limit, self.known = make, limit, {}
 
     def learn(self, texts: list[list[str]]) -> None:
