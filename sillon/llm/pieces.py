@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sillon.llm.arrow import text_slices
-from sillon.llm.tokens import WordCache
+from sillon.llm.tokens import WordCache, once_per_worker
 from sillon.session import ship_python_code
 
 SPACE = "▁"  # how the model writes a space
@@ -109,6 +109,11 @@ class PieceModel:
         self.by_word = self.space == SPACE and not any(regex.search(f"[^{SPACE}]{SPACE}", p) for p in pieces)
         self.words = WordCache(self._merge)
 
+    @classmethod
+    def from_file(cls, path: str) -> PieceModel:
+        with open(path, "rb") as file:
+            return cls(file.read())
+
     def normalise(self, text: str) -> tuple[str, np.ndarray]:
         """The normalised text, and for each of its bytes (and its end) the source byte it came from."""
         source, space = text.encode("utf-8"), self.space.encode()
@@ -184,8 +189,7 @@ def encode_pieces(docs: DataFrame, model: str, id_col: str = "doc_id", text_col:
     ship_python_code()
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with open(model, "rb") as file:
-            pieces = PieceModel(file.read())
+        pieces = once_per_worker(PieceModel.from_file, model)
         for batch in text_slices(rows, "text", 1 << 20):
             ids, begins, ends = zip(*pieces.encode(batch.column("text").to_pylist()))
             offsets = pa.array(np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32))

@@ -52,56 +52,48 @@ class WordCache:
         self.known.update(zip(new, self.make(new)))
 
 
+def _byte_alphabet() -> dict[str, int]:
+    """How byte-level vocabularies write bytes: visible Latin-1 characters as they are, the others from 256 on in order."""
+    hidden = [b for b in range(256) if b <= 32 or not chr(b).isprintable()]
+    return {chr(b): b for b in range(256) if b not in hidden} | {chr(256 + n): b for n, b in enumerate(hidden)}
+
+
 class ByteBpe:
-    """Byte-level BPE of the ``tokenizers`` library; ids come as little-endian unsigned 32-bit bytes.
+    """The ids that a byte-level BPE file of the ``tokenizers`` library gives, as little-endian unsigned 32-bit bytes.
 
     Its pre-tokeniser starts a token wherever white space follows other
-    characters, so texts are cut there. Words of letters, perhaps with a point
-    or comma, go straight to the merges; everything else, and texts that hold a
-    special token's string, to the whole library.
+    characters, so texts are cut there and words are encoded once. New words
+    are merged by ``tiktoken`` over the file's vocabulary, whose ids are in the
+    order of the merges; that takes a fraction of the time. Texts that hold a
+    special token's string go to ``tokenizers`` whole.
     """
 
     CHUNK, SPACES = regex.compile(r"\s*\S+|\s+"), regex.compile(r"\s\s")
-    #: How the vocabulary writes bytes: visible Latin-1 characters as they are, the others from 256 on in order.
-    HIDDEN = [b for b in range(256) if b <= 32 or not chr(b).isprintable()]
-    ALPHABET = {b: 256 + n for n, b in enumerate(HIDDEN)}
+    #: The split pattern of byte-level vocabularies.
+    PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
     def __init__(self, path: str):
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(path)
-        self.merges = self.library.model
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        pieces = {p: i for p, i in self.library.get_vocab().items() if p not in self.special}
+        alphabet = _byte_alphabet()
+        ranks = {bytes(map(alphabet.__getitem__, p)): i for p, i in pieces.items()}
+        self.merge = Encoding(path, pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.packed = [i.to_bytes(4, "little") for i in range(self.library.get_vocab_size())]
-        self.marks = {m: self.packed[self.merges.token_to_id(m.translate(self.ALPHABET))] for m in ".,\n"} | {"": b""}
-        self.words = WordCache(self._ids)
+        self.words = WordCache(lambda new: [self._pack(self.merge(self._text(w))) for w in new])
 
-    def _ids(self, words: list[str]) -> list[bytes]:
-        found = [self._letters(w) for w in words]
-        rest = [i for i, f in enumerate(found) if f is None]
-        texts = [self._text(words[i]) for i in rest]
-        for i, e in zip(rest, self.library.encode_batch_fast(texts, add_special_tokens=False)):
-            found[i] = b"".join(map(self.packed.__getitem__, e.ids))
-        return found
+    def _pack(self, ids: list[int]) -> bytes:
+        return b"".join(map(self.packed.__getitem__, ids))
 
     @staticmethod
     def _text(word: str) -> str:
         """What a key of the cache stands for: itself when it starts with a line end or, after one space, as is."""
         return word[1:] if word.startswith(" ") else word if word.startswith("\n") else " " + word
 
-    def _letters(self, word: str) -> bytes | None:
-        text = self._text(word)
-        head, tail = text[:1] if text[:1] == "\n" else "", text[-1:] if text[-1:] in (".", ",") else ""
-        text = text[len(head):len(text) - len(tail)]
-        if not text[text.startswith(" "):].isalpha():
-            return None
-        found = [self.packed[t.id] for t in
-                 self.merges.tokenize(text.encode("utf-8").decode("latin-1").translate(self.ALPHABET))]
-        return self.marks[head] + b"".join(found) + self.marks[tail]
-
     def _words(self, text: str) -> list[str]:
-        if any(s in text for s in self.special):
-            return [" " + text]
         if self.SPACES.search(text) or text[0] == " ":
             return [" " + c for c in self.CHUNK.findall(text)]
         # White space stands alone here, so each space or line end starts a chunk.
@@ -110,6 +102,9 @@ class ByteBpe:
         return words if len(words[0]) > 1 else words[1:]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        chunks = [self._words(t) if t else [] for t in texts]
+        whole = {n for n, t in enumerate(texts) if t and any(s in t for s in self.special)}
+        chunks = [self._words(t) if t and n not in whole else [] for n, t in enumerate(texts)]
         self.words.learn(chunks)
-        return [b"".join(map(self.words.known.__getitem__, c)) for c in chunks]
+        known = self.words.known.__getitem__
+        return [self._pack(self.library.encode(texts[n], add_special_tokens=False).ids) if n in whole
+                else b"".join(map(known, c)) for n, c in enumerate(chunks)]
