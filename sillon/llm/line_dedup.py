@@ -120,7 +120,8 @@ def without_repeated_lines(docs: DataFrame, work: WorkTables, id_col: str = "doc
     dropped = work.save(lines.join(common, KEY).where("id <> top_id").groupBy(F.col("id").alias("_id"))
                         .agg(F.collect_set("line_no").alias("_dropped")), "dropped")
     split = F.split(F.coalesce(F.col(text_col), F.lit("")), "\n", -1)
-    joined = docs.join(dropped, docs[id_col] == F.col("_id"), "left").withColumn("_lines", split)
+    # Merged at every size: the documents with dropped lines are a share of the corpus, too many to broadcast.
+    joined = docs.join(dropped.hint("merge"), docs[id_col] == F.col("_id"), "left").withColumn("_lines", split)
     stay = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_dropped"))
     return (joined.withColumn("n_lines", F.size("_lines").cast("long"))
             .withColumn("n_dropped", F.coalesce(F.size("_dropped"), F.lit(0)).cast("long"))
