@@ -35,7 +35,7 @@ FORMATS = {
 }
 #: Identifier-like strings, whether or not they have one of the formats.
 CANDIDATE = r"(?:(?<!\S)|\G)[^\s@]++@\S++|(?:(?<![0-9])|\G)[+(]?[0-9][0-9().-]*+(?: [0-9(][0-9().-]*+)*+"
-_BYTE = "0*+(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
+_BYTE = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
 SPAN = "array<struct<kind:int,start:int,end:int>>"
 
