@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-import brute
+import os
+import sys
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -10,9 +12,43 @@ from sillon.llm import (embedding_dedup, exact_dedup, language, licenses, line_d
                         quality, simhash)
 from sillon.llm.components import connected_components
 from sillon.llm.tokens import tokenizer_file
+from sillon.sources.storage import WorkTables
+
+sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
+import brute
 
 BPE, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
+LINE = "This line is long enough to be compared across documents."
+BASE = " ".join(f"word{i}" for i in range(400))
+#: Texts made up for the tests: copies, near copies, shared lines, odd white space, invented personal data.
+TEXTS = [
+    None, "", " ", "\n", "a", "A b", "a B", LINE, *(f"{LINE.upper()} \nown line {i}\n\t{LINE}" for i in range(6)),
+    BASE, BASE, BASE.upper(), BASE + " more", BASE.replace("word7 ", "other "), "x" * 100_000, "1" * 30_000 + "@",
+    "é ÀB  c　d ▁ ﬁ 😀\n\n\n e", "  two  spaces  ", "<|endoftext|> as text", "a\tb\x0bc\x1cd\r\n",
+    "mail a.b@c.example.com, a@b.c_d@e.f.example or x@y; from 10.0.0.1 to 300.1.1.1 and 1.2.3.4.5.6.7.8",
+    "cards 4111 1111 1111 1111 and 4111-1111-1111-1112, phones +1 (555) 555-0100 and +12, id 12345678",
+    "Released under the MIT License. This work is licensed under the GNU General Public License, version 3.",
+    "Licensed under CC BY-NC 4.0. mit license license mit license",
+]
+
+
+@pytest.fixture(scope="session")
+def rows():
+    return [(10 * n + 1, t) for n, t in enumerate(TEXTS)]
+
+
+@pytest.fixture(scope="session")
+def docs(spark, rows):
+    """The texts with columns that clash with names the operations could use."""
+    wide = [(i, t, "x", 1, None) for i, t in rows]
+    return spark.createDataFrame(wide, "doc_id long, text string, id string, length int, node long").repartition(3)
+
+
+@pytest.fixture
+def work(spark):
+    return WorkTables(spark, "test")
+
 
 def found(df, key, *columns):
     return {r[0]: tuple(r[1:]) for r in df.select(key, *columns).collect()}
@@ -128,7 +164,7 @@ def test_contexts_reveal_identifiers_without_a_format(spark, work):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = found(personal_data.personal_data(docs, work), "id", "spans")
     assert [tuple(s) for s in got[20][0]] == [(3, 12, 24)] and got[21][0] == []
-    masked = found(personal_data.without_personal_data(docs, type(work)(spark, "test")), "doc_id", "text")
+    masked = found(personal_data.without_personal_data(docs, WorkTables(spark, "test")), "doc_id", "text")
     assert masked[20][0] == masked[3][0] == "please call [PHONE] today" and masked[21][0] == texts[21]
 
 
@@ -182,7 +218,11 @@ def test_quality_of_held_out_texts(spark):
 
 
 def test_empty_table(spark, docs):
-    none, new = docs.limit(0), lambda: docs.sparkSession and personal_data.WorkTables(spark, "test")
+    none = docs.limit(0)
+
+    def new():
+        return WorkTables(spark, "test")
+
     vectors = spark.createDataFrame([], "vec_id long, embedding array<double>")
     labels = spark.createDataFrame([], "doc_id long, quality int")
     empty = [line_dedup.without_repeated_lines(none, new()), simhash.without_near_duplicates(none, new()),
