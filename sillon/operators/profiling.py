@@ -117,12 +117,13 @@ def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
                          F.col("_q")[2].alias("q3")).withColumn("iqr", F.col("q3") - F.col("q1"))
     lo = F.col("q1") - F.lit(1.5) * F.col("iqr")
     hi = F.col("q3") + F.lit(1.5) * F.col("iqr")
-    # One stats row per group joins back to the group's values.
-    whiskers = present.select(by, value).join(quart, by).groupBy(by).agg(
+    # One stats row per group joins back to the group's values; a NULL group is a group like any other.
+    keyed = quart.withColumnRenamed(by, "_group")
+    whiskers = present.select(by, value).join(keyed, F.col(by).eqNullSafe(F.col("_group"))).groupBy("_group").agg(
         F.min(F.when(v >= lo, v)).alias("whisker_low"),
         F.max(F.when(v <= hi, v)).alias("whisker_high"),
         F.count_if((v < lo) | (v > hi)).cast("long").alias("n_outliers"))
-    return quart.join(whiskers, by).select(
+    return keyed.join(whiskers.withColumnRenamed("_group", by), F.col("_group").eqNullSafe(F.col(by))).select(
         by, "n", "q1", "median", "q3", "iqr", "whisker_low", "whisker_high", "n_outliers")
 
 

@@ -395,7 +395,7 @@ SELECT q.crop, q.n, q.q1, q.median, q.q3, q.q3 - q.q1 AS iqr,
        max(e.yield_t_ha) FILTER (WHERE e.yield_t_ha <= q.q3 + 1.5 * (q.q3 - q.q1)) AS whisker_high,
        count(*) FILTER (WHERE e.yield_t_ha < q.q1 - 1.5 * (q.q3 - q.q1)
                           OR e.yield_t_ha > q.q3 + 1.5 * (q.q3 - q.q1)) AS n_outliers
-FROM q JOIN enriched_full e ON e.crop = q.crop AND e.yield_t_ha IS NOT NULL
+FROM q JOIN enriched_full e ON e.crop IS NOT DISTINCT FROM q.crop AND e.yield_t_ha IS NOT NULL
 GROUP BY q.crop, q.n, q.q1, q.median, q.q3"""
 
 RUN_COUNTS_SQL = f"""{_ENRICHED_SQL_PREFIX}

@@ -268,3 +268,11 @@ def test_merge_newest_wins_and_is_idempotent(spark):
     assert got == {D(2024, 1, 1): "payload", D(2024, 1, 2): "daily", D(2024, 1, 3): "payload"}
     again = merged_weather(once.withColumnRenamed("updated_at", "loaded_at").drop("origin"), upd)
     assert {r.date for r in again.collect()} == set(got)
+
+
+def test_box_stats_keep_the_group_without_a_name(spark):
+    from sillon.operators.profiling import box_stats
+
+    df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 2.0)], "crop string, y double")
+    assert {r.crop: (r.n, r.whisker_low, r.whisker_high) for r in box_stats(df, "y", "crop").collect()} == {
+        None: (2, 1.0, 3.0), "a": (1, 2.0, 2.0)}
