@@ -209,6 +209,13 @@ def price_timeline(spark: SparkSession, root: str, crop: str | None = None) -> D
     return forecast.price_timeline(series, parts, crop)
 
 
+def recent_crop_prices(spark: SparkSession, root: str, n: int = MODELS.horizon_weeks) -> DataFrame:
+    """The latest ``n`` weekly mean prices of every crop, newest first by ``recency``."""
+    weeks = forecast.weekly_series(Farm(spark, root).latest_quotes).select(
+        "crop", F.col("week_end").alias("date"), F.col("value").alias("price"))
+    return forecast.last_n_per_series(weeks, n).select("crop", "recency", "date", "price")
+
+
 # ---------------------------------------------------------------- anomalies
 
 def _scored_cycles(spark: SparkSession, root: str) -> DataFrame:

@@ -139,3 +139,14 @@ def test_exact_quantiles_many_columns(spark):
     for name, vals in (("a", a), ("b", b), ("c", np.full(2000, 5.0))):
         want = [float(np.quantile(vals, p)) for p in (0.25, 0.5, 0.75)]
         assert all(math.isclose(g, w, abs_tol=1e-12) for g, w in zip(got[name], want)), name
+
+
+def test_recent_prices_number_the_latest_weeks_without_gaps(spark, small_dir):
+    from sillon.plans import modeling
+
+    rows = sorted(modeling.recent_crop_prices(spark, small_dir, n=3).collect(), key=lambda r: (r.crop, r.recency))
+    by_crop = {}
+    for r in rows:
+        by_crop.setdefault(r.crop, []).append(r)
+    assert by_crop and all([r.recency for r in g] == list(range(1, len(g) + 1)) and len(g) <= 3
+                           and [r.date for r in g] == sorted((r.date for r in g), reverse=True) for g in by_crop.values())
