@@ -5,22 +5,19 @@ form (2.675 -> 2.68), which is the rounding every report uses.
 
 Sums of measured values must not depend on row order or partitioning (a
 double sum does, in its last bits, and that flips half-up rounding). They are
-taken in fixed point: each value is scaled by 10^4, rounded to a long and
-summed as a long, which is exact, associative and runs in Spark's fast
-primitive aggregation path (a wide decimal sum would fall back to BigDecimal
-arithmetic on every row). Measures are recorded to at most 4 decimals, so no
-information is lost; the long total divided by 10^4 is the correctly rounded
-double of the exact sum.
+taken in fixed point with nine decimals, as two long sums: whole ten-thousandths
+and the rest. Both are exact and associative and stay in Spark's fast primitive
+aggregation path at any number of rows; a wide decimal sum would fall back to
+BigDecimal arithmetic on every row. Only the two totals are joined as a decimal.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Fixed-point scale of exact sums: four decimals.
-SUM_SCALE = 10_000.0
-
 
 def half_up(col: Column | str, digits: int = 0) -> Column:
     """Round half up on the decimal value of a double."""
@@ -28,9 +25,12 @@ def half_up(col: Column | str, digits: int = 0) -> Column:
 
 
 def exact_sum(col: Column | str) -> Column:
-    """Order-independent sum of a double column (fixed point, four decimals)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.sum(F.round(c * F.lit(SUM_SCALE)).cast("long")) / F.lit(SUM_SCALE)
+    """Order-independent sum of a double column (fixed point, nine decimals)."""
+    scaled = (F.col(col) if isinstance(col, str) else col) * F.lit(10_000.0)
+    high = F.floor(scaled)
+    low = F.round((scaled - high) * F.lit(100_000.0)).cast("long")
+    total = F.sum(high).cast("decimal(20,0)") * F.lit(Decimal(100_000)) + F.sum(low).cast("decimal(20,0)")
+    return (total * F.lit(Decimal("0.000000001"))).cast("double")
 
 
 def exact_mean(col: Column | str) -> Column:

@@ -59,6 +59,17 @@ def dedup_weather(weather: DataFrame) -> DataFrame:
     return latest_per_key(weather, ["station_id", "date"], order)
 
 
+def merged_weather(history: DataFrame, updates: DataFrame) -> DataFrame:
+    """Upsert payload days into the history: per (station, day) the later stamp wins, on equal stamps the payload."""
+    cols = ["station_id", "date", *WEATHER_MEASURES]
+    old = history.select(*cols, F.col("loaded_at").alias("updated_at"), F.lit("daily").alias("origin"))
+    new = updates.select(*cols, F.col("fetched_at").alias("updated_at"), F.lit("payload").alias("origin"))
+    # 'payload' sorts after 'daily'.
+    best = latest_per_key(old.unionByName(new), ["station_id", "date"],
+                          [desc_nulls_low("updated_at"), F.col("origin").desc()])
+    return best.select(*cols, "updated_at", "origin")
+
+
 def with_daily_stress(weather: DataFrame, cfg: Agronomy = AGRONOMY) -> DataFrame:
     """Add ``heat_stress`` and ``balance_mm`` computed from the values as they are."""
     return weather.withColumns({
@@ -103,10 +114,9 @@ def impute_median(weather: DataFrame, exact: bool = False, measures=IMPUTED_MEAS
         m: F.coalesce(F.col(m), F.lit(fills[m]).cast("double")) for m in measures})
 
 
-def clean_weather(weather_raw: DataFrame, cfg: Agronomy = AGRONOMY) -> DataFrame:
-    """Deduplicated, capped and median-filled weather with raw-value stress and balance."""
-    deduped = with_daily_stress(dedup_weather(weather_raw), cfg)
-    filled = impute_median(clamp_outliers(deduped, cfg), exact=True)
+def clean_weather(deduped: DataFrame, cfg: Agronomy = AGRONOMY) -> DataFrame:
+    """Deduplicated weather, capped and median-filled, with raw-value stress and balance."""
+    filled = impute_median(clamp_outliers(with_daily_stress(deduped, cfg), cfg), exact=True)
     return filled.select(
         "station_id", "date", *WEATHER_MEASURES, "heat_stress", "balance_mm", "loaded_at")
 

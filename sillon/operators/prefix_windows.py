@@ -32,10 +32,10 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sillon.functions.numeric import SUM_SCALE
-
 SUM_MEASURES = ("temp_mean", "rain_mm", "balance_mm", "et_mm", "sunshine_h", "heat_stress")
 WINDOW_KEY = ["station_id", "sow_date", "harvest_date"]
+# Fixed point of the running totals: nine decimals. A station's whole history stays far below a long's range.
+UNITS = 1e9
 # At most 31 doubling levels (2^30 days); the longest window decides how many are built.
 MAX_LEVELS = 31
 
@@ -58,7 +58,7 @@ def dense_calendar(weather: DataFrame, levels: int) -> DataFrame:
             F.col("temp_max").alias("m_0")]
     for m in SUM_MEASURES:
         present = F.when(F.col(m).isNotNull(), 1).otherwise(0)
-        value = F.coalesce(F.round(F.col(m).cast("double") * F.lit(SUM_SCALE)).cast("long"), F.lit(0))
+        value = F.coalesce(F.round(F.col(m).cast("double") * F.lit(UNITS)).cast("long"), F.lit(0))
         cols += [value.alias(f"v_{m}"), present.alias(f"p_{m}"),
                  F.sum(value).over(running).alias(f"s_{m}"), F.sum(present).over(running).alias(f"c_{m}")]
     cal = cal.select(*cols)
@@ -109,9 +109,9 @@ def window_totals(windows: DataFrame, weather: DataFrame, max_window_days: int |
 
 def total(m: str) -> Column:
     """The window's exact sum of measure ``m`` as a double; NULL without values."""
-    return F.when(F.col(f"cnt_{m}") > 0, F.col(f"sum_{m}") / F.lit(SUM_SCALE))
+    return F.when(F.col(f"cnt_{m}") > 0, F.col(f"sum_{m}") / F.lit(UNITS))
 
 
 def mean(m: str) -> Column:
     """The window's mean of ``m`` (exact sum over the count); NULL without values."""
-    return F.when(F.col(f"cnt_{m}") > 0, F.col(f"sum_{m}") / F.lit(SUM_SCALE) / F.col(f"cnt_{m}").cast("double"))
+    return F.when(F.col(f"cnt_{m}") > 0, F.col(f"sum_{m}") / F.lit(UNITS) / F.col(f"cnt_{m}").cast("double"))

@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sillon.functions.numeric import SUM_SCALE, clamp, exact_mean, exact_sum, half_up
+from sillon.functions.numeric import clamp, exact_mean, exact_sum, half_up
 from sillon.operators import prefix_windows as pw
 
 WINDOW_KEY = ["station_id", "sow_date", "harvest_date"]
@@ -76,8 +76,7 @@ def summary_from_totals(totals: DataFrame) -> DataFrame:
         *WINDOW_KEY,
         half_up(pw.mean("temp_mean"), 2).alias("cycle_temp_mean"),
         half_up(F.col("max_temp_max"), 2).alias("cycle_temp_max"),
-        F.when(F.col("cnt_heat_stress") > 0, (F.col("sum_heat_stress") / F.lit(SUM_SCALE)).cast("long"))
-         .alias("stress_days"),
+        pw.total("heat_stress").cast("long").alias("stress_days"),
         half_up(pw.total("rain_mm"), 1).alias("rain_total_mm"),
         half_up(pw.mean("rain_mm"), 2).alias("rain_mean_mm"),
         half_up(pw.total("balance_mm"), 1).alias("balance_total_mm"),

@@ -5,18 +5,17 @@ current cycles, plots and quotes, cleaned weather, enriched cycles. Report
 functions take these frames, so every report over the same ``Farm`` shares one
 plan prefix instead of re-deriving it.
 
-The enrichment job writes cleaned weather and enriched cycles together with a
-fingerprint of the inputs they came from. When those tables exist for the same
-inputs, ``Farm`` reads them instead of recomputing the whole enrichment, the
-way reports read a materialised table. Inputs are fingerprinted by file size
-and modification time, so this reuse applies to tables on a file system.
+The enrichment job saves cleaned weather and enriched cycles under a key made
+from the input folder, its files (name, length, modification time) and the
+settings. A ``Farm`` with the same key reads them instead of computing the
+enrichment again; other inputs or settings have another key.
 """
 
 from __future__ import annotations
 
 import hashlib
-import json
 import os
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,52 +25,59 @@ from sillon.config import AGRONOMY, Agronomy
 from sillon.functions.calendar import parse_iso_date
 from sillon.operators import cleaning, enrich
 from sillon.session import local_path, workspace
+from sillon.sources import payloads
+from sillon.sources.schemas import RAW_TABLES, WEATHER_MEASURES
+from sillon.sources.storage import Versions, fingerprint
 from sillon.sources.tables import FarmTables, table_path
 
-FINGERPRINT_FILE = "_inputs.json"
+# Part of every key; raise it when a change of the code changes saved results.
+SAVED_FORMAT = 2
 
 
-def input_fingerprint(root: str) -> str | None:
-    """Hash of the raw tables' paths, sizes and modification times; None off a file system."""
-    if "://" in root and not root.startswith("file:"):
-        return None
+def _digest(*parts) -> str:
+    return hashlib.sha1(repr(parts).encode()).hexdigest()[:16]
+
+
+def farm_folder(spark: SparkSession, root: str, *parts: str) -> str:
+    """Workspace folder of what jobs write for the tables under ``root``."""
     root = local_path(root)
-    h = hashlib.sha1(os.path.abspath(root).encode())
-    for name in sorted(("stations", "plots", "weather_daily", "weather_payloads", "crop_cycles",
-                        "market_quotes", "scenarios")):
-        path = table_path(root, name)
-        files = [path] if os.path.isfile(path) else sorted(
-            os.path.join(d, f) for d, _, fs in os.walk(path) for f in fs) if os.path.isdir(path) else []
-        for full in files:
-            st = os.stat(full)
-            h.update(f"{full}:{st.st_size}:{int(st.st_mtime)}".encode())
-    return h.hexdigest()[:16]
+    return workspace(spark, "farms", _digest(root if "://" in root else os.path.abspath(root)), *parts)
+
+
+def inputs_key(spark: SparkSession, root: str, tables: Iterable[str], *settings) -> str:
+    """Changes with the folder, any file of the named tables, and the settings."""
+    files = [fingerprint(spark, table_path(spark, root, name)) for name in sorted(tables)]
+    return _digest(SAVED_FORMAT, farm_folder(spark, root), files, settings)
 
 
 class Farm:
-    def __init__(self, spark: SparkSession, root: str, cfg: Agronomy = AGRONOMY, reuse: bool = True):
+    """Derived tables of the raw tables under ``root``.
+
+    With ``merged``, payload days are upserted into the daily weather first.
+    Without ``reuse``, everything is computed from the raw tables.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, cfg: Agronomy = AGRONOMY, reuse: bool = True,
+                 merged: bool = False):
         self.spark = spark
         self.root = root
         self.cfg = cfg
         self.reuse = reuse
+        self.merged = merged
         self.tables = FarmTables(spark, root)
 
-    def _materialized(self, name: str) -> DataFrame | None:
-        """A table the enrichment job wrote for these same inputs, if any."""
-        if not self.reuse:
-            return None
-        fp = input_fingerprint(self.root)
-        out = local_path(default_enrichment_dir(self.spark, self.root))
-        marker = os.path.join(out, FINGERPRINT_FILE)
-        if fp is None or not os.path.exists(marker):
-            return None
-        with open(marker) as fh:
-            if json.load(fh).get("fingerprint") != fp:
-                return None
-        path = os.path.join(out, name)
-        if not os.path.exists(os.path.join(path, "_SUCCESS")):
-            return None
-        return self.spark.read.parquet(path)
+    @cached_property
+    def key(self) -> str:
+        return inputs_key(self.spark, self.root, RAW_TABLES, self.cfg, self.merged)
+
+    @property
+    def enrichment_folder(self) -> str:
+        """Where the enrichment job saves its tables for these inputs and settings."""
+        return farm_folder(self.spark, self.root, "enriched", self.key)
+
+    def _saved(self, name: str) -> DataFrame | None:
+        path = Versions(self.spark, self.enrichment_folder).current() if self.reuse else None
+        return None if path is None else self.spark.read.parquet(f"{path}/{name}")
 
     @cached_property
     def max_window_days(self) -> int | None:
@@ -92,16 +98,23 @@ class Farm:
     def latest_quotes(self) -> DataFrame:
         return cleaning.latest_market_quotes(self.tables.market_quotes)
 
+    @cached_property
+    def merged_weather(self) -> DataFrame:
+        """Daily history with payload days upserted, newest delivery winning."""
+        updates, _ = payloads.ingest(self.tables.weather_payloads)
+        return cleaning.merged_weather(cleaning.dedup_weather(self.tables.weather_daily), updates)
+
     @cached_property
     def weather_dedup(self) -> DataFrame:
+        if self.merged:
+            return self.merged_weather.select("station_id", "date", *WEATHER_MEASURES,
+                                              F.col("updated_at").alias("loaded_at"))
         return cleaning.dedup_weather(self.tables.weather_daily)
 
     @cached_property
     def weather_clean(self) -> DataFrame:
-        saved = self._materialized("clean_weather")
-        if saved is not None:
-            return saved.select(*CLEAN_WEATHER_COLUMNS)
-        return cleaning.clean_weather(self.tables.weather_daily, self.cfg)
+        saved = self._saved("clean_weather")
+        return cleaning.clean_weather(self.weather_dedup, self.cfg) if saved is None else saved
 
     @cached_property
     def crop_prices(self) -> DataFrame:
@@ -109,38 +122,8 @@ class Farm:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        saved = self._materialized("cycles")
+        saved = self._saved("cycles")
         if saved is not None:
             return saved.select(*enrich.ENRICHED_COLUMNS)
         return enrich.enrich_cycles(self.latest_cycles, self.latest_plots, self.weather_clean,
                                     self.crop_prices, self.cfg, max_window_days=self.max_window_days)
-
-
-CLEAN_WEATHER_COLUMNS = ("station_id", "date", "temp_max", "temp_min", "temp_mean", "rain_mm", "rain_hours",
-                         "et_mm", "sunshine_h", "wind_max_kmh", "heat_stress", "balance_mm", "loaded_at")
-
-
-def default_enrichment_dir(spark: SparkSession, root: str) -> str:
-    """Where the enrichment job writes for the tables under ``root`` (one folder per input folder)."""
-    key = hashlib.sha1(os.path.abspath(local_path(root)).encode()).hexdigest()[:16]
-    return workspace(spark, "enriched", key)
-
-
-def _write_mark(out: str, record: dict) -> None:
-    out = local_path(out)
-    os.makedirs(out, exist_ok=True)
-    tmp = os.path.join(out, FINGERPRINT_FILE + ".tmp")
-    with open(tmp, "w") as fh:
-        json.dump(record, fh)
-    os.replace(tmp, os.path.join(out, FINGERPRINT_FILE))
-
-
-def mark_inputs(root: str, out: str) -> None:
-    """Record which inputs the tables under ``out`` were computed from."""
-    _write_mark(out, {"fingerprint": input_fingerprint(root), "root": root})
-
-
-def clear_mark(out: str) -> None:
-    """Mark the tables under ``out`` as being rewritten, so nothing reuses them meanwhile."""
-    if os.path.exists(os.path.join(local_path(out), FINGERPRINT_FILE)):
-        _write_mark(out, {"fingerprint": None, "state": "writing"})

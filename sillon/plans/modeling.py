@@ -1,67 +1,59 @@
 """Model entry points over a folder of raw tables: yield, segments, prices, anomalies.
 
-Fitted models are kept in the workspace under a fingerprint of the input
-tables (paths, sizes and modification times), so that reports reading the same
-model (hold-out metrics, importances, scenario scoring) load it instead of
-refitting, and a change of input leads to a fresh fit.
+Fitted models are saved under a key made from the input files and all settings,
+so that reports reading the same model (hold-out metrics, importances, scenario
+scoring) load it instead of refitting, and a change of either leads to a fresh fit.
 """
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sillon.config import AGRONOMY, MODELS, PROFILE_FEATURES
+from sillon.config import AGRONOMY, MODELS
 from sillon.functions.indicators import climate_risk, fertility_index, performance_band
 from sillon.functions.numeric import half_up
 from sillon.models import forecast, isolation, segmentation, yield_model
 from sillon.operators import profiling, validation
 from sillon.operators.quantiles import exact_quantile
-from sillon.plans.farm import Farm, input_fingerprint
-from sillon.session import checkpoint_dir, run_timestamp, workspace
+from sillon.plans.farm import Farm, farm_folder, inputs_key
+from sillon.session import checkpoint_dir, run_timestamp
+from sillon.sources import sinks
+from sillon.sources.schemas import RAW_TABLES
+from sillon.sources.storage import Versions
 
 KEY = ["plot_id", "year", "season"]
 
 
-def model_dir(spark: SparkSession, root: str, name: str) -> str:
-    fp = input_fingerprint(root) or hashlib.sha1(root.encode()).hexdigest()[:16]
-    return workspace(spark, "models", fp, name)
+def saved_models(farm: Farm, name: str) -> Versions:
+    """Saved versions of a model for this farm's inputs and settings."""
+    key = inputs_key(farm.spark, farm.root, RAW_TABLES, farm.cfg, farm.merged, MODELS)
+    return Versions(farm.spark, farm_folder(farm.spark, farm.root, "models", key, name))
 
 
 # ---------------------------------------------------------------- yield model
 
 class YieldBundle:
-    """Features, split, crop codes and the fitted (or reloaded) forest of one dataset."""
+    """Features, split, crop codes and the fitted (or reloaded) forest of one farm."""
 
-    def __init__(self, spark: SparkSession, root: str, refit: bool = False):
-        self.spark = spark
-        farm = Farm(spark, root)
+    def __init__(self, farm: Farm, refit: bool = False):
         self.codes = yield_model.crop_codes(farm.latest_cycles)
         self.features = yield_model.yield_features(farm.enriched, self.codes)
         self.split = yield_model.with_split(self.features)
-        self.path = model_dir(spark, root, "yield")
-        self.model = None if refit else self._load()
-        if self.model is None:
-            self.n_crops = self.codes.count()
+        saved = saved_models(farm, "yield")
+        path = None if refit else saved.current()
+        if path is None:
             train = self.split.where(F.col("split") == "train").drop("split").cache()
             try:
-                self.model = yield_model.fit_forest(train, self.n_crops)
+                model = yield_model.fit_forest(train, self.codes.count())
             finally:
                 train.unpersist()
-            yield_model.save(self.model, self.codes, self.path)
+            path = saved.new()
+            yield_model.save(model, self.codes, path)
+            saved.complete(path)
+        self.model, self.codes = yield_model.load(farm.spark, path)
         self.n_crops = self.codes.count()
 
-    def _load(self):
-        try:
-            model, codes = yield_model.load(self.spark, self.path)
-        except Exception:
-            return None
-        self.codes = codes
-        return model
-
     def holdout(self) -> DataFrame:
         test = self.split.where(F.col("split") == "test").drop("split")
         return yield_model.holdout_predictions(self.model, test, self.codes, self.n_crops)
@@ -87,11 +79,11 @@ def split_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def train_yield_model(spark: SparkSession, root: str) -> DataFrame:
     """Fit (or reload) the yield forest and return its hold-out predictions."""
-    return YieldBundle(spark, root).holdout()
+    return YieldBundle(Farm(spark, root)).holdout()
 
 
 def yield_holdout_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return yield_model.regression_metrics(YieldBundle(spark, root).holdout())
+    return yield_model.regression_metrics(YieldBundle(Farm(spark, root)).holdout())
 
 
 def cross_validate_yield(spark: SparkSession, root: str) -> DataFrame:
@@ -101,26 +93,26 @@ def cross_validate_yield(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
-    return yield_model.importance_table(spark, YieldBundle(spark, root).model)
+    return yield_model.importance_table(spark, YieldBundle(Farm(spark, root)).model)
 
 
 def prediction_trend_line(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.trend_line(YieldBundle(spark, root).holdout())
+    return profiling.trend_line(YieldBundle(Farm(spark, root)).holdout())
 
 
 def score_scenarios(spark: SparkSession, root: str, run_ts=None, quarantine: str | None = None) -> DataFrame:
     """Validate what-if requests, compute their indices and predict yield with the saved model.
 
-    Rejected requests, with their reasons, are written to ``quarantine``
+    Rejected requests, with their reasons, are published to ``quarantine``
     (default: a workspace folder) in place of earlier ones.
     """
     ts = run_timestamp(run_ts)
     farm = Farm(spark, root)
     validated = validation.validate_scenarios(farm.tables.scenarios, farm.latest_cycles.select("crop"))
     accepted, rejected = validation.split_scenarios(validated)
-    rejected.withColumn("rejected_at", F.lit(ts).cast("timestamp")).write.mode("overwrite").parquet(
-        quarantine or workspace(spark, "quarantine", "scenarios"))
-    bundle = YieldBundle(spark, root)
+    sinks.publish(rejected.withColumn("rejected_at", F.lit(ts).cast("timestamp")),
+                  quarantine or farm_folder(spark, root, "scenario_quarantine"))
+    bundle = YieldBundle(farm)
     fert = fertility_index("ph", "nitrogen_ppm", "phosphorus_ppm", "potassium_ppm", "organic_pct", AGRONOMY)
     risk = climate_risk("stress_days", "duration_days", "balance_total_mm", AGRONOMY)
     rows = (accepted.withColumn("fertility_index", fert).withColumn("climate_risk", risk)
@@ -146,41 +138,55 @@ def standardize_profiles(spark: SparkSession, root: str) -> DataFrame:
     return segmentation.standardize(prof, segmentation.scaling_stats(prof))
 
 
-def segment_plots(spark: SparkSession, root: str) -> DataFrame:
+def segment_plots(spark: SparkSession, root: str, farm: Farm | None = None) -> DataFrame:
     """Three k-means performance segments of the plots, 0 the best by mean yield."""
-    prof = plot_profile(spark, root)
-    stats = segmentation.scaling_stats(prof)
-    segments, model = segmentation.segment(prof, segmentation.standardize(prof, stats))
-    segmentation.save(spark, model, stats, model_dir(spark, root, "segments"))
-    return segments
+    prof = segmentation.plot_profile((farm or Farm(spark, root)).enriched)
+    return segmentation.segment(prof, segmentation.standardize(prof, segmentation.scaling_stats(prof)))
 
 
 def segment_summary(spark: SparkSession, root: str) -> DataFrame:
     return segmentation.segment_summary(segment_plots(spark, root))
 
 
-_ELBOW_RESULTS: dict[tuple[str, str], list] = {}
-
+def segment_assignment(spark: SparkSession, root: str, fit_year: int = 2022) -> DataFrame:
+    """Segments of plots that are new or changed since the segments were fitted.
 
-def _elbow(spark: SparkSession, root: str):
-    """k-means partitions for k = 2..7, fitted once per input version and process."""
-    key = (os.path.abspath(root), input_fingerprint(root))
-    if key not in _ELBOW_RESULTS:
-        _ELBOW_RESULTS[key] = segmentation.elbow_and_silhouette(standardize_profiles(spark, root))
-    return _ELBOW_RESULTS[key]
+    The segments come from the cycles up to ``fit_year`` and are saved with
+    their scaling and centroids; they are fitted again only when that history
+    itself changes, not when later cycles arrive.
+    """
+    enriched = Farm(spark, root).enriched
+    history = segmentation.plot_profile(enriched.where(F.col("year") <= fit_year))
+    saved = Versions(spark, farm_folder(spark, root, "segments", segmentation.content_key(history, fit_year)))
+    path = saved.current()
+    if path is None:
+        path = saved.new()
+        segmentation.fit_and_save(history, path)
+        saved.complete(path)
+    return segmentation.assign_changed(spark, path, segmentation.plot_profile(enriched))
+
+
+def _elbow(spark: SparkSession, root: str) -> DataFrame:
+    """Inertia and silhouette of the k-means partitions for k = 2..7, fitted once per inputs and settings."""
+    saved = saved_models(Farm(spark, root), "elbow")
+    if saved.current() is None:
+        found = segmentation.elbow_and_silhouette(standardize_profiles(spark, root))
+        sinks.publish(spark.createDataFrame(found, "k int, inertia double, silhouette double"), saved.folder)
+    return spark.read.parquet(saved.current())
 
 
 def kmeans_elbow(spark: SparkSession, root: str) -> DataFrame:
-    return spark.createDataFrame([(k, i) for k, i, _ in _elbow(spark, root)], "k int, inertia double")
+    return _elbow(spark, root).select("k", "inertia")
 
 
 def kmeans_silhouette(spark: SparkSession, root: str) -> DataFrame:
-    return spark.createDataFrame([(k, s) for k, _, s in _elbow(spark, root)], "k int, silhouette double")
+    return _elbow(spark, root).select("k", "silhouette")
 
 
 # ---------------------------------------------------------------- prices
 
 def _price_parts(spark: SparkSession, root: str):
+    """Weekly series and the fitted components of every crop."""
     series = forecast.weekly_series(Farm(spark, root).latest_quotes)
     coefs = forecast.fit_models(series)
     return series, forecast.components(coefs, series)
@@ -216,46 +222,49 @@ def recent_crop_prices(spark: SparkSession, root: str, n: int = MODELS.horizon_w
     return forecast.last_n_per_series(weeks, n).select("crop", "recency", "date", "price")
 
 
+def backtest_prices(spark: SparkSession, root: str, weeks: int = MODELS.horizon_weeks) -> DataFrame:
+    """Forecast each crop's last ``weeks`` weeks from the history before them, beside what was paid."""
+    return forecast.backtest(forecast.weekly_series(Farm(spark, root).latest_quotes), weeks)
+
+
 # ---------------------------------------------------------------- anomalies
 
-def _scored_cycles(spark: SparkSession, root: str) -> DataFrame:
+def _scored_cycles(farm: Farm) -> DataFrame:
     feats = list(MODELS.features_anomaly)
-    rows = Farm(spark, root).enriched.na.drop(subset=feats).select(*KEY, "crop", *feats)
+    rows = farm.enriched.na.drop(subset=feats).select(*KEY, "crop", *feats)
     forest, psi = isolation.fit_forest(rows, feats, KEY)
     return isolation.score(rows, feats, forest, psi)
 
 
 def anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     """Isolation score of every complete cycle, 4 dp; lower is more anomalous."""
-    scored = _scored_cycles(spark, root)
+    scored = _scored_cycles(Farm(spark, root))
     return scored.select(*KEY, "crop", *MODELS.features_anomaly,
                          half_up(F.col("anomaly_score"), 4).alias("anomaly_score"))
 
 
-def _flags(spark: SparkSession, root: str) -> DataFrame:
+def _flags(farm: Farm) -> DataFrame:
     # The threshold takes several passes over the scores: write them once to the
     # shared checkpoint folder instead of scoring every cycle again per pass.
-    checkpoint_dir(spark)
-    scored = _scored_cycles(spark, root).checkpoint(eager=True)
+    checkpoint_dir(farm.spark)
+    scored = _scored_cycles(farm).checkpoint(eager=True)
     threshold = exact_quantile(scored, "anomaly_score", MODELS.anomaly_share)
     return isolation.flag(scored, threshold)
 
 
-def anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
+def anomaly_flags(spark: SparkSession, root: str, farm: Farm | None = None) -> DataFrame:
     """Cycles with their unrounded score, the 5th-percentile threshold and a label."""
-    flagged = _flags(spark, root)
+    flagged = _flags(farm or Farm(spark, root))
     status = F.when(F.col("is_anomaly") == 1, "Anomalie").otherwise("Normal")
     return flagged.select(*KEY, "crop", "yield_t_ha", "anomaly_score", "threshold", "is_anomaly",
                           status.alias("status"))
 
 
 def anomaly_rate(spark: SparkSession, root: str) -> DataFrame:
-    flagged = _flags(spark, root)
+    flagged = _flags(Farm(spark, root))
     return flagged.agg(F.sum(F.col("is_anomaly").cast("long")).alias("n_anomalies"),
                        F.count(F.lit(1)).alias("n_total")).select(
         "n_anomalies", "n_total",
         half_up(F.try_divide(F.lit(100.0) * F.col("n_anomalies"), F.col("n_total").cast("double")), 2)
         .alias("pct"))
 
-
-PROFILE_COLUMNS = ("plot_id", "crop") + PROFILE_FEATURES

@@ -7,18 +7,16 @@ defaults a caller of the service would get.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sillon.config import CORRELATION_COLUMNS
 from sillon.operators import alerts, cleaning, profiling, reports, validation
-from sillon.operators.enrich import cycle_weather_summary as _cycle_weather_summary
 from sillon.operators.enrich import ENRICHED_COLUMNS, cycles_with_plots, indicators_only
 from sillon.operators.range_join import SUMMARY_MEASURES, attach_agronomic_scores
-from sillon.plans.farm import Farm, clear_mark, default_enrichment_dir, mark_inputs
-from sillon.session import run_timestamp, workspace
+from sillon.plans.farm import Farm
+from sillon.session import run_timestamp
+from sillon.sources.storage import Versions
 
 
 # ---------------------------------------------------------------- cleaning
@@ -75,12 +73,6 @@ def cycle_weather_summary(spark: SparkSession, root: str) -> DataFrame:
     return Farm(spark, root).enriched.select("plot_id", "year", "season", *SUMMARY_MEASURES)
 
 
-def cycle_weather_summary_only(spark: SparkSession, root: str) -> DataFrame:
-    """The same measures computed on their own, without plots' soil or prices."""
-    farm = Farm(spark, root)
-    return _cycle_weather_summary(farm.latest_cycles, farm.latest_plots, farm.weather_clean)
-
-
 def yearly_crop_price(spark: SparkSession, root: str) -> DataFrame:
     """Mean positive market price per crop and calendar year."""
     return Farm(spark, root).crop_prices
@@ -90,38 +82,32 @@ def enrich_cycles(spark: SparkSession, root: str, out: str | None = None) -> Dat
     """Run the enrichment job and return the enriched cycles it wrote.
 
     Each current cycle with its plot, weather summary, crop price and
-    indicators is written as Parquet partitioned by year, with weekly weather
-    and per-stage row counts beside it (see ``run_enrichment``). A second run
-    over the same inputs replaces them with identical tables.
+    indicators is written as Parquet partitioned by year, with cleaned and
+    weekly weather and per-stage row counts beside it, as a new version under
+    ``out`` (default: the workspace, where later reports find it).
     """
-    out = out or default_enrichment_dir(spark, root)
-    run_enrichment(spark, root, out)
-    return spark.read.parquet(os.path.join(out, "cycles")).select(*ENRICHED_COLUMNS)
-
-
-def enriched_cycles(spark: SparkSession, root: str) -> DataFrame:
-    """The enriched cycles as a lazy DataFrame, without writing anything."""
-    return Farm(spark, root).enriched
+    farm = Farm(spark, root, reuse=False)
+    return spark.read.parquet(f"{publish_enrichment(farm, out)}/cycles").select(*ENRICHED_COLUMNS)
 
 
-def run_enrichment(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Write enriched cycles (partitioned by year), cleaned and weekly weather and stage counts.
+def publish_enrichment(farm: Farm, out: str | None = None) -> str:
+    """Write the enrichment tables of ``farm`` as a new version; returns its folder.
 
-    The tables are computed from the raw inputs (never from earlier output)
-    and then stamped with the inputs' fingerprint, so later reports over the
-    same inputs can read them.
+    Each written table is read back and used downstream, so no step repeats an earlier one.
     """
-    clear_mark(out)
-    farm = Farm(spark, root, reuse=False)
-    # Each written table is read back and used downstream, so no step recomputes an earlier one.
-    farm.weather_clean.write.mode("overwrite").parquet(os.path.join(out, "clean_weather"))
-    farm.weather_clean = spark.read.parquet(os.path.join(out, "clean_weather"))
-    farm.enriched.write.mode("overwrite").partitionBy("year").parquet(os.path.join(out, "cycles"))
-    farm.enriched = spark.read.parquet(os.path.join(out, "cycles")).select(*ENRICHED_COLUMNS)
-    reports.weekly_weather(farm.weather_clean).write.mode("overwrite").parquet(os.path.join(out, "weekly_weather"))
-    stage_counts(farm).write.mode("overwrite").parquet(os.path.join(out, "run_counts"))
-    mark_inputs(root, out)
-    return spark.read.parquet(os.path.join(out, "run_counts"))
+    versions = Versions(farm.spark, out or farm.enrichment_folder)
+    path = versions.new()
+
+    def written(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
+        df.write.partitionBy(*partition_by).parquet(f"{path}/{name}")
+        return farm.spark.read.schema(df.schema).parquet(f"{path}/{name}").select(*df.columns)
+
+    farm.weather_dedup = written(farm.weather_dedup, "latest_weather")
+    farm.weather_clean = written(farm.weather_clean, "clean_weather")
+    farm.enriched = written(farm.enriched, "cycles", "year")
+    written(reports.weekly_weather(farm.weather_clean), "weekly_weather")
+    written(stage_counts(farm), "run_counts")
+    return versions.complete(path)
 
 
 def cycle_indicators(spark: SparkSession, root: str) -> DataFrame:

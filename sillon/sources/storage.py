@@ -44,6 +44,40 @@ def fingerprint(spark: SparkSession, path: str) -> str | None:
     return "|".join(sorted(found))
 
 
+class Versions:
+    """Successive versions of a set of tables, or of a saved model, below one folder.
+
+    A writer takes a ``new`` folder, fills it and marks it ``complete``; readers
+    use the ``current`` one, the newest complete version. What a stopped run
+    leaves behind is never read, and earlier versions stay in place for results
+    that still read them (the owner of the storage decides how long).
+    """
+
+    PREFIX, MARK = "v=", "_COMPLETE"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+
+    def _complete_names(self) -> list[str]:
+        return [n for n in child_names(self.spark, self.folder)
+                if n.startswith(self.PREFIX) and exists(self.spark, f"{self.folder}/{n}/{self.MARK}")]
+
+    def new(self) -> str:
+        done = self._complete_names()
+        number = int(done[-1][len(self.PREFIX):].split("-")[0]) + 1 if done else 1
+        return f"{self.folder}/{self.PREFIX}{number:08d}-{uuid.uuid4().hex[:12]}"
+
+    def complete(self, path: str) -> str:
+        fs, mark = _located(self.spark, f"{path}/{self.MARK}")
+        fs.create(mark, False).close()
+        return path
+
+    def current(self) -> str | None:
+        done = self._complete_names()
+        return f"{self.folder}/{done[-1]}" if done else None
+
+
 class WorkTables:
     """Intermediate tables of one run, written below the cluster's shared checkpoint folder.
 

@@ -8,14 +8,13 @@ NULL, and undeclared columns are dropped.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from sillon.sources.schemas import RAW_TABLES
+from sillon.sources.storage import exists
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -38,12 +37,10 @@ def _needs_try(source: T.DataType) -> bool:
     return isinstance(source, T.StringType)
 
 
-def table_path(root: str, name: str) -> str:
-    for ext in ("parquet", "csv", "json"):
-        p = os.path.join(root, f"{name}.{ext}")
-        if os.path.exists(p) or "://" in root:
-            return p
-    return os.path.join(root, f"{name}.parquet")
+def table_path(spark: SparkSession, root: str, name: str) -> str:
+    """Where a table lies under ``root``: Parquet before CSV before JSON."""
+    paths = [f"{root.rstrip('/')}/{name}.{ext}" for ext in ("parquet", "csv", "json")]
+    return next((p for p in paths if exists(spark, p)), paths[0])
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -55,7 +52,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a raw farm table from ``root`` with its declared schema."""
     schema = RAW_TABLES[name]
-    path = table_path(root, name)
+    path = table_path(spark, root, name)
     if path.endswith(".csv"):
         return read_csv(spark, path, schema)
     if path.endswith(".json"):

@@ -1,23 +1,43 @@
-"""Whole jobs: re-runs replace output, interrupted publishes are ignored, refresh resumes."""
+"""Whole jobs: versions, saved state per input and settings, merged weather, refresh and its record."""
 
 from __future__ import annotations
 
+import dataclasses
+import datetime as dt
+import json
 import os
+import shutil
 
+from pyspark.sql import functions as F
+
+from sillon.config import AGRONOMY
 from sillon.plans import jobs, loading, queries
+from sillon.plans.farm import Farm
 from sillon.sources import sinks
+from sillon.sources.storage import Versions
+
+
+def _rows(df):
+    return sorted(map(tuple, df.collect()), key=str)
+
+
+def _copy(source, target):
+    shutil.copytree(source, target)
+    return str(target)
 
 
 def test_enrichment_rerun_gives_identical_tables(spark, small_dir, tmp_path):
     out = str(tmp_path / "enriched")
     first = queries.enrich_cycles(spark, small_dir, out)
-    rows = first.collect()
+    rows = _rows(first)
     again = queries.enrich_cycles(spark, small_dir, out)
-    assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, rows), key=str)
-    assert os.path.isdir(os.path.join(out, "cycles", "year=2020"))
-    counts = {r.stage: r.n_rows for r in spark.read.parquet(os.path.join(out, "run_counts")).collect()}
+    assert _rows(again) == rows
+    assert _rows(first) == rows  # a result held over the second run still reads its own version
+    current = Versions(spark, out).current()
+    assert os.path.isdir(os.path.join(current, "cycles", "year=2020"))
+    counts = {r.stage: r.n_rows for r in spark.read.parquet(os.path.join(current, "run_counts")).collect()}
     assert counts["enriched"] == len(rows) == counts["cycles_latest"]
-    assert spark.read.parquet(os.path.join(out, "weekly_weather")).count() > 0
+    assert spark.read.parquet(os.path.join(current, "weekly_weather")).count() > 0
 
 
 def test_interrupted_publish_keeps_previous_version(spark, small_dir, tmp_path):
@@ -31,10 +51,66 @@ def test_interrupted_publish_keeps_previous_version(spark, small_dir, tmp_path):
     assert again.count() == n and again.exceptAll(merged).count() == 0
 
 
-def test_refresh_resumes_after_stop(spark, small_dir):
-    first = {r.step: r.status for r in jobs.refresh_all(spark, small_dir, run_id="resume-test",
-                                                         stop_after="merge").collect()}
-    assert first == {"ingest": "done", "merge": "done"}
-    second = {r.step: r.status for r in jobs.refresh_all(spark, small_dir, run_id="resume-test",
-                                                          stop_after="enrich").collect()}
-    assert second == {"ingest": "skipped", "merge": "skipped", "enrich": "done"}
+def test_saved_enrichment_depends_on_settings_and_inputs(spark, small_dir, tmp_path):
+    root = _copy(small_dir, tmp_path / "farm")
+    strict = dataclasses.replace(AGRONOMY, deficit_threshold_mm=-10.0)
+
+    def deficits(cfg):
+        return Farm(spark, root, cfg).enriched.where("deficit_alert = 1").count()
+
+    fresh = deficits(strict)
+    queries.enrich_cycles(spark, root)
+    assert deficits(strict) == fresh > deficits(AGRONOMY)
+    # The same tables by another path scheme have saved tables of their own.
+    assert Farm(spark, "file://" + root).enriched.count() == Farm(spark, root).enriched.count()
+    spark.read.parquet(f"{small_dir}/crop_cycles.parquet").limit(7).coalesce(1).write.mode("overwrite").parquet(
+        str(tmp_path / "few"))
+    part = next(f for f in os.listdir(tmp_path / "few") if f.endswith(".parquet"))
+    shutil.copyfile(tmp_path / "few" / part, f"{root}/crop_cycles.parquet")
+    assert Farm(spark, root).enriched.count() <= 7
+
+
+def _payload(station, day, fetched, rain):
+    """A weather-service delivery of one day, made up for the test."""
+    names = ("temperature_2m_max", "temperature_2m_min", "temperature_2m_mean", "precipitation_hours",
+             "et0_fao_evapotranspiration", "sunshine_duration", "windspeed_10m_max")
+    body = {"daily": {"time": [str(day)], "precipitation_sum": [rain], **{n: [20.0] for n in names}}}
+    return (1, station, fetched, str(day), str(day), json.dumps(body))
+
+
+def test_newer_payload_reaches_enriched_cycles(spark, small_dir, tmp_path):
+    cycle = Farm(spark, small_dir, reuse=False).enriched.where("stress_days IS NOT NULL").orderBy("plot_id").first()
+    schema = spark.read.parquet(f"{small_dir}/weather_payloads.parquet").schema
+    for fetched, changed in ((dt.datetime(2100, 1, 1), True), (dt.datetime(1990, 1, 1), False)):
+        root = _copy(small_dir, tmp_path / f"farm-{changed}")
+        day = spark.read.parquet(f"{root}/weather_daily.parquet").where(
+            (F.col("station_id") == cycle.station_id)
+            & F.col("date").between(cycle.sow_date, cycle.harvest_date)).agg(F.min("date")).first()[0]
+        os.rename(f"{root}/weather_payloads.parquet", f"{root}/unused")
+        spark.createDataFrame([_payload(cycle.station_id, day, fetched, 900.0)], schema).write.parquet(
+            f"{root}/weather_payloads.parquet")
+        rows = jobs.refresh_enriched_cycles(spark, root)
+        mine = rows.where((F.col("plot_id") == cycle.plot_id) & (F.col("year") == cycle.year)
+                          & (F.col("season") == cycle.season)).first()
+        assert mine.weather_changed is changed
+        assert (mine.rain_total_mm > cycle.rain_total_mm + 500) is changed
+        assert rows.where("weather_changed").count() > 0 if changed else rows.where("weather_changed").count() == 0
+
+
+def test_refresh_resumes_and_keeps_its_record(spark, small_dir, tmp_path):
+    root = _copy(small_dir, tmp_path / "farm")
+    day = dt.date(2024, 5, 1)
+
+    def run(**kw):
+        return {r.step: r.status for r in jobs.refresh_all(spark, root, day, **kw).collect()}
+
+    assert run(stop_after="merge") == {"ingest": "done", "merge": "done"}
+    assert run(stop_after="enrich") == {"ingest": "skipped", "merge": "skipped", "enrich": "done"}
+    os.utime(f"{root}/weather_daily.parquet", (1, 1))
+    assert run(stop_after="merge") == {"ingest": "skipped", "merge": "done"}
+    assert run() == {"ingest": "skipped", "merge": "skipped", **{s: "done" for s in ("enrich", "load", "train", "alert")}}
+    record = jobs.refresh_report(spark, root, day, stop_after="ingest").collect()
+    assert [sum(r.attempt == a for r in record) for a in range(1, 6)] == [2, 3, 2, 6, 1]
+    assert next(r.status for r in record if r.attempt == 5) == "done"  # nothing is left to resume
+    rows = {r.step: r.n_rows for r in record if r.attempt == 4}
+    assert rows["enrich"] == rows["load"] == Farm(spark, root).latest_cycles.count()

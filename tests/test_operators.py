@@ -255,7 +255,7 @@ def test_payload_validation(spark):
 
 
 def test_merge_newest_wins_and_is_idempotent(spark):
-    from sillon.plans.loading import merged_weather
+    from sillon.operators.cleaning import merged_weather
     hist = _weather(spark, [(1, D(2024, 1, 1), 30.0, 20.0, 25.0, 1.0, 3.0, TS(2024, 1, 2)),
                             (1, D(2024, 1, 2), 30.0, 20.0, 25.0, 1.0, 3.0, TS(2024, 5, 1))])
     upd = spark.createDataFrame([(1, D(2024, 1, 1), 35.0, 20.0, 25.0, 1.0, 1.0, 3.0, 7.0, 10.0, TS(2024, 2, 1), 9),
