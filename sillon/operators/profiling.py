@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sillon.functions.numeric import half_up
-from sillon.operators.quantiles import exact_quantiles
+from sillon.operators.quantiles import exact_quantiles, grouped_quantiles
 
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType, T.ByteType)
 
@@ -107,24 +108,22 @@ def top_correlations(matrix: DataFrame, target: str = "yield_t_ha", k: int = 8)
                         half_up(F.col("corr"), 3).alias("corr")))
 
 
-def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
-    """Quartiles, 1.5·IQR whiskers and outlier counts of ``value`` per ``by`` group."""
+def box_stats(df: DataFrame, value: str, *by: str) -> DataFrame:
+    """Quartiles, 1.5·IQR whiskers and outlier counts of ``value`` per group; a NULL key is a group like any other."""
     v = F.col(value)
-    present = df.where(v.isNotNull())
-    quart = present.groupBy(by).agg(
-        F.count(v).alias("n"), F.percentile(v, [0.25, 0.5, 0.75]).alias("_q"))
-    quart = quart.select(by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                         F.col("_q")[2].alias("q3")).withColumn("iqr", F.col("q3") - F.col("q1"))
+    quart = grouped_quantiles(df, by, value, [0.25, 0.5, 0.75]).select(
+        *[F.col(c).alias(f"_{c}") for c in by], "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
+        F.col("q")[2].alias("q3"), (F.col("q")[2] - F.col("q")[0]).alias("iqr"))
     lo = F.col("q1") - F.lit(1.5) * F.col("iqr")
     hi = F.col("q3") + F.lit(1.5) * F.col("iqr")
-    # One stats row per group joins back to the group's values; a NULL group is a group like any other.
-    keyed = quart.withColumnRenamed(by, "_group")
-    whiskers = present.select(by, value).join(keyed, F.col(by).eqNullSafe(F.col("_group"))).groupBy("_group").agg(
+    # One row of quartiles per group joins back to the group's values.
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in by])
+    stats = ("n", "q1", "median", "q3", "iqr")
+    return df.where(v.isNotNull()).select(*by, value).join(quart, same).groupBy(*by).agg(
+        *[F.first(c).alias(c) for c in stats],
         F.min(F.when(v >= lo, v)).alias("whisker_low"),
         F.max(F.when(v <= hi, v)).alias("whisker_high"),
         F.count_if((v < lo) | (v > hi)).cast("long").alias("n_outliers"))
-    return keyed.join(whiskers.withColumnRenamed("_group", by), F.col("_group").eqNullSafe(F.col(by))).select(
-        by, "n", "q1", "median", "q3", "iqr", "whisker_low", "whisker_high", "n_outliers")
 
 
 def histogram(df: DataFrame, column: str, bins: int = 20) -> DataFrame:

@@ -7,6 +7,7 @@ a hot crop or plot is combined before the shuffle) or a filter/top-k.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,9 @@ from sillon.config import SEASON_WINDOWS
 from sillon.functions.calendar import sundays_after, week_start
 from sillon.functions.indicators import period_label
 from sillon.functions.numeric import exact_mean, exact_sum, half_up
+from sillon.operators.profiling import box_stats
 from sillon.operators.ranking import number_rows
+from sillon.sources.schemas import WEATHER_MEASURES
 
 
 # ---------------------------------------------------------------- weather
@@ -264,3 +267,53 @@ def forecast_calendar(quotes: DataFrame, horizon: int = 26) -> DataFrame:
     return last.select(
         "crop", F.posexplode(sundays_after(F.col("_last"), horizon)).alias("_i", "date")
     ).select("crop", (F.col("_i") + 1).cast("int").alias("horizon"), "date")
+
+
+def harvest_sale_margin(enriched: DataFrame, latest_quotes: DataFrame) -> DataFrame:
+    """Margin of each harvested cycle at the last weekly price known on its harvest date.
+
+    The as-of lookup runs over distinct crop and harvest days beside the weekly
+    prices, so its groups grow with the calendar, not with the cycles.
+    """
+    sold = enriched.where(F.col("harvest_date").isNotNull())
+    weekly = (latest_quotes.where(F.col("price_per_kg") > 0).groupBy("crop", F.col("week_end").alias("day"))
+              .agg(half_up(exact_mean("price_per_kg"), 0).alias("price")))
+    asked = sold.where(F.col("crop").isNotNull()).select("crop", F.col("harvest_date").alias("day")).distinct()
+    known = F.when(F.col("price").isNotNull(), F.struct(F.col("day").alias("week"), "price"))
+    until = Window.partitionBy("crop").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = (weekly.join(asked.withColumn("_asked", F.lit(True)), ["crop", "day"], "full")
+              .withColumn("_known", F.last(known, ignorenulls=True).over(until)).where("_asked")
+              .select("crop", F.col("day").alias("harvest_date"), F.col("_known.week").alias("price_week"),
+                      F.col("_known.price").alias("harvest_price")))
+    margin = half_up(F.col("yield_t_ha") * F.lit(1000.0) * F.col("harvest_price"), 0) - F.col("cost_per_ha")
+    return sold.join(latest, ["crop", "harvest_date"], "left").withColumn("margin_at_harvest", margin).select(
+        "plot_id", "year", "season", "crop", "harvest_date", "price_week", "harvest_price", "margin_at_harvest",
+        (F.col("margin_at_harvest") - F.col("margin_per_ha")).alias("margin_gap"))
+
+
+def plot_yield_spread(enriched: DataFrame, crops: Sequence[str] | None = None) -> DataFrame:
+    """Spread of yields per plot and crop, with the plot's mean fertility; ``crops`` keeps only those named."""
+    kept = enriched if crops is None else enriched.where(F.col("crop").isin(list(crops)))
+    fertility = kept.groupBy("plot_id").agg(exact_mean("fertility_index").alias("fertility_mean"))
+    return box_stats(kept, "yield_t_ha", "plot_id", "crop").drop("iqr").join(fertility, "plot_id")
+
+
+def weather_backfill_plan(stations: DataFrame, merged: DataFrame) -> DataFrame:
+    """Unbroken runs of days without weather per station, from its installation to the latest day of any station.
+
+    Runs are the gaps between consecutive observed days; missing days are never listed one by one.
+    """
+    first, last = merged.agg(F.min("date"), F.max("date")).first()
+    expected = stations.select("station_id", "latitude", "longitude",
+                               F.greatest("installed_on", F.lit(first)).alias("_from"), F.lit(last).alias("_to")
+                               ).where(F.col("_from") <= F.col("_to"))
+    observed = merged.where(F.coalesce(*WEATHER_MEASURES).isNotNull()).select("station_id", "date")
+    inside = observed.join(expected.select("station_id", "_from", "_to"), "station_id").where(
+        F.col("date").between(F.col("_from"), F.col("_to"))).select("station_id", "date")
+    edges = expected.select("station_id", F.explode(F.array(F.date_sub("_from", 1), F.date_add("_to", 1))).alias("date"))
+    following = F.lead("date").over(Window.partitionBy("station_id").orderBy("date"))
+    gaps = inside.unionByName(edges).select(
+        "station_id", F.date_add("date", 1).alias("start_date"), F.date_sub(following, 1).alias("end_date"))
+    return gaps.where(F.col("start_date") <= F.col("end_date")).join(expected, "station_id").select(
+        "station_id", "latitude", "longitude", "start_date", "end_date",
+        (F.datediff("end_date", "start_date") + 1).alias("n_days"))

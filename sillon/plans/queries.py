@@ -7,6 +7,8 @@ defaults a caller of the service would get.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -149,6 +151,12 @@ def query_alerts(spark: SparkSession, root: str, resolved: bool = False, run_ts=
     return alerts.query_alerts(generate_alerts(spark, root, run_ts), resolved)
 
 
+def alert_onset(spark: SparkSession, root: str) -> DataFrame:
+    """The day within each cycle on which its water-deficit or heat alert first became true."""
+    farm = Farm(spark, root)
+    return alerts.alert_onset(cycles_with_plots(farm.latest_cycles, farm.latest_plots), farm.weather_clean, farm.cfg)
+
+
 # ---------------------------------------------------------------- reports
 
 def weather_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -225,6 +233,22 @@ def price_series(spark: SparkSession, root: str, crop: str = "Maïs", market_id:
     return reports.price_series(Farm(spark, root).latest_quotes, crop, market_id)
 
 
+def harvest_sale_margin(spark: SparkSession, root: str) -> DataFrame:
+    """What each cycle earns when sold at the price known at harvest instead of the year's mean."""
+    farm = Farm(spark, root)
+    return reports.harvest_sale_margin(farm.enriched, farm.latest_quotes)
+
+
+def plot_yield_spread(spark: SparkSession, root: str, crops: Sequence[str] | None = None) -> DataFrame:
+    return reports.plot_yield_spread(Farm(spark, root).enriched, crops)
+
+
+def weather_backfill_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Station and date ranges still missing from the merged weather, to request from the weather service."""
+    farm = Farm(spark, root)
+    return reports.weather_backfill_plan(farm.tables.stations, farm.merged_weather)
+
+
 def distinct_crops(spark: SparkSession, root: str) -> DataFrame:
     return reports.distinct_crops(Farm(spark, root).latest_cycles)
 

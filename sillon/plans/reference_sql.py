@@ -521,3 +521,66 @@ both_sides AS (
 SELECT * EXCLUDE (rn, origin_rank) FROM (
   SELECT *, row_number() OVER (PARTITION BY station_id, date ORDER BY updated_at DESC, origin_rank DESC) AS rn
   FROM both_sides) WHERE rn = 1"""
+
+CTE_MERGED_WEATHER = f"""merged AS ({MERGE_WEATHER_UPDATES_SQL})"""
+
+WEATHER_BACKFILL_PLAN_SQL = f"""WITH {CTE_MERGED_WEATHER},
+bounds AS (SELECT min(date) AS lo, max(date) AS hi FROM merged),
+expected AS (
+  SELECT station_id, latitude, longitude,
+         CAST(unnest(generate_series(greatest(installed_on, lo), hi, INTERVAL 1 DAY)) AS DATE) AS date
+  FROM stations, bounds),
+missing AS (
+  SELECT e.*, e.date - CAST(row_number() OVER (PARTITION BY e.station_id ORDER BY e.date) AS INTEGER) AS run
+  FROM expected e LEFT JOIN merged m ON m.station_id = e.station_id AND m.date = e.date
+  WHERE coalesce(m.temp_max, m.temp_min, m.temp_mean, m.rain_mm, m.rain_hours, m.et_mm, m.sunshine_h,
+                 m.wind_max_kmh) IS NULL)
+SELECT station_id, latitude, longitude, min(date) AS start_date, max(date) AS end_date,
+       CAST(count(*) AS INTEGER) AS n_days
+FROM missing GROUP BY station_id, latitude, longitude, run"""
+
+HARVEST_SALE_MARGIN_SQL = f"""{_ENRICHED_SQL_PREFIX},
+weekly AS (
+  SELECT crop, week_end, {_r(_dmean('price_per_kg'), 0)} AS price
+  FROM latest_quotes WHERE price_per_kg > 0 GROUP BY crop, week_end),
+sold AS (
+  SELECT e.*, w.week_end AS price_week, w.price AS harvest_price,
+         {_r('e.yield_t_ha * 1000.0::DOUBLE * w.price', 0)} - e.cost_per_ha AS margin_at_harvest
+  FROM enriched_full e LEFT JOIN weekly w ON w.crop = e.crop AND w.week_end =
+    (SELECT max(x.week_end) FROM weekly x WHERE x.crop = e.crop AND x.week_end <= e.harvest_date)
+  WHERE e.harvest_date IS NOT NULL)
+SELECT plot_id, year, season, crop, harvest_date, price_week, harvest_price, margin_at_harvest,
+       margin_at_harvest - margin_per_ha AS margin_gap
+FROM sold"""
+
+ALERT_ONSET_SQL = f"""{_ENRICHED_SQL_PREFIX},
+running AS (
+  SELECT c.cid, c.plot_id, c.year, c.season, c.harvest_date, w.date,
+         {_r("CAST(sum(CAST(w.balance_mm AS DECIMAL(28,10))) OVER so_far AS DOUBLE)", 1)} AS balance,
+         CAST(sum(w.heat_stress) OVER so_far AS DOUBLE) AS stress
+  FROM cyc c JOIN clean_weather w ON w.station_id = c.station_id AND w.date BETWEEN c.sow_date AND c.harvest_date
+  WINDOW so_far AS (PARTITION BY c.cid ORDER BY w.date)),
+kinds AS (
+  SELECT *, 'DEFICIT_HYDRIQUE' AS alert_type, balance AS total, coalesce(balance < -100, false) AS holds FROM running
+  UNION ALL
+  SELECT *, 'STRESS_THERMIQUE', stress, coalesce(stress > 10, false) FROM running)
+SELECT plot_id, year, season, alert_type, min(date) FILTER (WHERE holds) AS onset_date,
+       CAST(any_value(harvest_date) - min(date) FILTER (WHERE holds) AS INTEGER) AS days_to_harvest,
+       arg_min(total, date) FILTER (WHERE holds) AS onset_value, arg_max(holds, date) AS active_at_harvest
+FROM kinds GROUP BY cid, plot_id, year, season, alert_type HAVING bool_or(holds)"""
+
+PLOT_YIELD_SPREAD_SQL = f"""{_ENRICHED_SQL_PREFIX},
+q AS (
+  SELECT plot_id, crop, count(yield_t_ha) AS n, quantile_cont(yield_t_ha, 0.25) AS q1,
+         quantile_cont(yield_t_ha, 0.5) AS median, quantile_cont(yield_t_ha, 0.75) AS q3
+  FROM enriched_full WHERE yield_t_ha IS NOT NULL GROUP BY plot_id, crop),
+f AS (SELECT plot_id, avg(fertility_index) AS fertility_mean FROM enriched_full GROUP BY plot_id)
+SELECT q.plot_id, q.crop, q.n, q.q1, q.median, q.q3,
+       min(e.yield_t_ha) FILTER (WHERE e.yield_t_ha >= q.q1 - 1.5 * (q.q3 - q.q1)) AS whisker_low,
+       max(e.yield_t_ha) FILTER (WHERE e.yield_t_ha <= q.q3 + 1.5 * (q.q3 - q.q1)) AS whisker_high,
+       count(*) FILTER (WHERE e.yield_t_ha < q.q1 - 1.5 * (q.q3 - q.q1)
+                          OR e.yield_t_ha > q.q3 + 1.5 * (q.q3 - q.q1)) AS n_outliers,
+       any_value(f.fertility_mean) AS fertility_mean
+FROM q JOIN enriched_full e ON e.plot_id = q.plot_id AND e.crop IS NOT DISTINCT FROM q.crop
+  AND e.yield_t_ha IS NOT NULL JOIN f ON f.plot_id = q.plot_id
+GROUP BY q.plot_id, q.crop, q.n, q.q1, q.median, q.q3"""

@@ -18,7 +18,7 @@ def test_exact_quantile_matches_numpy(spark):
     vals = np.round(rng.normal(size=3000), 2)
     df = spark.createDataFrame([(float(v),) for v in vals] + [(None,)], "v double")
     for p in (0.0, 0.05, 0.5, 0.97, 1.0):
-        assert math.isclose(exact_quantile(df, "v", p, accuracy=200), float(np.quantile(vals, p)), abs_tol=1e-12)
+        assert math.isclose(exact_quantile(df, "v", p), float(np.quantile(vals, p)), abs_tol=1e-12)
 
 
 def test_isolation_forest_finds_planted_outlier(spark):

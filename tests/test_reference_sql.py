@@ -52,6 +52,10 @@ CASES = {
     "constraint_violations": (q.constraint_violations, R.CONSTRAINT_VIOLATIONS_SQL),
     "ingest_weather_payloads": (ld.ingest_weather_payloads, R.INGEST_WEATHER_PAYLOADS_SQL),
     "merge_weather_updates": (ld.merge_weather_updates, R.MERGE_WEATHER_UPDATES_SQL),
+    "weather_backfill_plan": (q.weather_backfill_plan, R.WEATHER_BACKFILL_PLAN_SQL),
+    "harvest_sale_margin": (q.harvest_sale_margin, R.HARVEST_SALE_MARGIN_SQL),
+    "alert_onset": (q.alert_onset, R.ALERT_ONSET_SQL),
+    "plot_yield_spread": (q.plot_yield_spread, R.PLOT_YIELD_SPREAD_SQL),
 }
 
 
@@ -64,7 +68,9 @@ def test_matches_reference_small(spark, small_dir, name):
 
 @pytest.mark.parametrize("name", ["enrich_cycles", "clean_weather", "latest_cycles", "validate_scenarios",
                                   "constraint_violations", "rank_plot_performance", "alerted_plots",
-                                  "ingest_weather_payloads", "merge_weather_updates"])
+                                  "ingest_weather_payloads", "merge_weather_updates",
+                                  "weather_backfill_plan", "harvest_sale_margin", "alert_onset",
+                                  "plot_yield_spread", "yield_box_stats"])
 def test_matches_reference_odd(spark, odd_dir, name):
     fn, sql = CASES[name]
     expected = duck_connection(odd_dir).execute(sql).df()
