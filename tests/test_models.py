@@ -150,3 +150,18 @@ def test_recent_prices_number_the_latest_weeks_without_gaps(spark, small_dir):
         by_crop.setdefault(r.crop, []).append(r)
     assert by_crop and all([r.recency for r in g] == list(range(1, len(g) + 1)) and len(g) <= 3
                            and [r.date for r in g] == sorted((r.date for r in g), reverse=True) for g in by_crop.values())
+
+
+def test_saved_segments_take_new_and_changed_plots(spark, tmp_path):
+    from sillon.config import PROFILE_FEATURES
+    from sillon.models import segmentation
+    schema = "plot_id string, crop string, " + ", ".join(f"{c} double" for c in PROFILE_FEATURES)
+    old = [(f"p{i}", "Maïs", *[float(10 * (i % 3) + j + i / 100) for j in range(6)]) for i in range(12)]
+    path = str(tmp_path / "segments")
+    segmentation.fit_and_save(spark.createDataFrame(old, schema), path)
+    fitted = {r.plot_id: r.segment for r in spark.read.parquet(f"{path}/plots").collect()}
+    now = [*old[1:], ("p0", *old[2][1:]), ("fresh", *old[1][1:])]
+    got = {r.plot_id: r for r in segmentation.assign_changed(spark, path, spark.createDataFrame(now, schema)).collect()}
+    assert {k: (r.change, r.segment) for k, r in got.items()} == {
+        "p0": ("changed", fitted["p2"]), "fresh": ("new", fitted["p1"])}
+    assert fitted["p2"] == 0 and all(r.distance < 1 for r in got.values())
