@@ -39,7 +39,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in fixed-length training sequences."""
+    """The documents' token ids, placed in fixed-length training sequences."""
     return packing.packed_tokens(docs, WorkTables(spark, "packing"), tokenizer_file("byte_bpe_50k.json"))
 
 
@@ -53,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents of a folder; returns the packed pieces."""
+    """All stages over the documents of a folder; returns the packed pieces with their token ids."""
     work = WorkTables(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:

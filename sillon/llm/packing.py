@@ -135,11 +135,10 @@ def pack(pieces: DataFrame, work: WorkTables, capacity: int = 2048) -> DataFrame
 
 def packed_tokens(docs: DataFrame, work: WorkTables, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
                   capacity: int = 2048) -> DataFrame:
-    """Where every piece of every document goes, with a CRC-32 of its token ids.
+    """Every piece of every document with its token ids and its place in the packed sequences.
 
-    ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``. The ids
-    themselves are not moved: a loader makes them again from text and start.
+    ``doc_id, piece, start, length, ids, sequence_id, offset``. A sequence is
+    the ``ids`` of its pieces, joined in the order of ``offset``.
     """
-    tokens = token_pieces(docs, tokenizer, id_col, text_col, capacity)
-    pieces = work.save(tokens.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces")
+    pieces = work.save(token_pieces(docs, tokenizer, id_col, text_col, capacity), "pieces")
     return pack(pieces, work, capacity).withColumnRenamed("id", "doc_id")

@@ -35,9 +35,10 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Per piece of a document: its place in the fixed-length training sequences."""
-    return packing.packed_tokens(_table(spark, folder, "documents"), WorkTables(spark, "packing"),
-                                 tokenizer_file("byte_bpe_50k.json"))
+    """Per piece of a document: a CRC-32 of its token ids and its place in the fixed-length training sequences."""
+    packed = packing.packed_tokens(_table(spark, folder, "documents"), WorkTables(spark, "packing"),
+                                   tokenizer_file("byte_bpe_50k.json"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:

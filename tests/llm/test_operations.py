@@ -118,6 +118,13 @@ def test_packing_round_trip(docs, rows, work):
     assert max(ends.values()) <= 256 and len(ends) <= sum(ends.values()) / 256 + 2
 
 
+def test_packed_sequences_hold_the_tokens_of_every_document(docs, work):
+    file = tokenizer_file(BPE)
+    want = {(r.id, r.piece): r.ids for r in packing.token_pieces(docs, file, capacity=256).collect()}
+    packed = packing.packed_tokens(docs, work, file, capacity=256).collect()
+    assert {(r.doc_id, r.piece): r.ids for r in packed} == want and len(packed) == len(want)
+
+
 def test_two_pieces_replace_the_smallest():
     plan = packing.best_two_fit({60: 1, 30: 1, 22: 1, 17: 1}, 100)
     assert plan[0] == (1, {60: 1, 22: 1, 17: 1})
