@@ -2,8 +2,10 @@
 
 A known word is scored by its log frequency in each language. An unseen word is
 scored by its longest character n-grams that are known, falling back from four
-characters to one. The model is learned from a bounded sample of labelled
-documents and holds a bounded number of words, so it can be sent to every task.
+characters to one. The model is learned from a bounded sample of each
+language's documents and holds a bounded number of words of each, so a rare
+language is learned as well as a common one, and the model's size depends on the
+number of languages but not on the corpus.
 
 Defined cases: a NULL text, or one without a letter, is ``und`` with score 0;
 ties go to the language first in alphabetical order; texts are read whole.
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from sillon.llm.arrow import text_slices
 from sillon.llm.tokens import WordCache
 from sillon.session import ship_python_code
+from sillon.sources.storage import WorkTables
 
 WORD = regex.compile(r"\p{L}+")
 UNKNOWN = "und"
@@ -34,6 +37,23 @@ def sampled(rows: DataFrame, key: Column, most: int) -> DataFrame:
     return rows if total <= most else rows.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < 1_000_000 * most // total)
 
 
+def _share(room: Column, of: Column, *keys: str) -> Column:
+    """True for about ``room`` of ``of`` rows, chosen by a hash of ``keys``; for all of them if there is room."""
+    return F.pmod(F.xxhash64(*keys), F.lit(1_000_000)) * of < room.cast("long") * 1_000_000
+
+
+def _most_frequent(words: DataFrame, each: int) -> DataFrame:
+    """About ``each`` words of every language, the most frequent ones; ``words`` has ``lang, word, n``."""
+    room, levels = defaultdict(lambda: each), []
+    # One row per language and frequency, so few even for many words.
+    for r in sorted(words.groupBy("lang", "n").agg(F.count(F.lit(1)).alias("of")).collect(), key=lambda r: -r.n):
+        if room[r.lang] > 0:
+            levels.append((r.lang, r.n, room[r.lang], r.of))
+        room[r.lang] -= r.of
+    kept = words.sparkSession.createDataFrame(levels, "lang string, n long, room long, of long")
+    return words.join(F.broadcast(kept), ["lang", "n"]).where(_share(F.col("room"), F.col("of"), "word"))
+
+
 class WordModel:
     """Log frequencies of words and n-grams by language."""
 
@@ -49,13 +69,15 @@ class WordModel:
                 for gram in self.grams(word, size):
                     tables[size, gram][column[lang]] += n
         # Words and the n-grams of each length are distributions of their own.
-        sums = defaultdict(lambda: np.zeros(len(column)))
+        sums, kinds = defaultdict(lambda: np.zeros(len(column))), Counter()
         for key, row in tables.items():
             sums[key[0] if isinstance(key, tuple) else 0] += row
+            kinds[key[0] if isinstance(key, tuple) else 0] += 1
         self.known = {}
         for key, row in tables.items():
-            size = sums[key[0] if isinstance(key, tuple) else 0]
-            logs = np.log((row + 0.5) / (size + 1))
+            table = key[0] if isinstance(key, tuple) else 0
+            # Half a count for every entry, so each language's shares sum to one, however few its texts.
+            logs = np.log((row + 0.5) / (sums[table] + 0.5 * kinds[table]))
             self.known[key] = (logs - logs.mean()).astype("<f8")
 
     @staticmethod
@@ -75,7 +97,7 @@ class WordModel:
 
 def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
           max_docs: int = 5_000, max_words: int = 60_000) -> WordModel:
-    """Fit on at most about ``max_docs`` labelled documents, keeping the ``max_words`` most frequent words."""
+    """Fit on about ``max_docs`` documents of each language at most, keeping its ``max_words`` most frequent words."""
     ship_python_code()
 
     def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,11 +110,16 @@ def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
             yield pa.RecordBatch.from_arrays([pa.array(langs), pa.array(words), pa.array(list(counts.values()))],
                                              ["lang", "word", "n"])
 
-    rows = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    words = (sampled(rows, F.col(id_col), max_docs).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-             .mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-             .orderBy(F.desc("n"), "word", "lang").limit(max_words))
-    return WordModel([tuple(r) for r in words.collect()])
+    rows = (docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
+            .select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")))
+    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("of"))
+    chosen = rows.join(F.broadcast(sizes), "lang").where(_share(F.lit(max_docs), F.col("of"), "id", "text"))
+    work = WorkTables(docs.sparkSession, "language")
+    words = work.save(chosen.select("lang", "text").mapInArrow(count, "lang string, word string, n long")
+                      .groupBy("lang", "word").agg(F.sum("n").alias("n")), "words")
+    model = WordModel(sorted((r.lang, r.word, r.n) for r in _most_frequent(words, max_words).collect()))
+    work.drop("words")
+    return model
 
 
 def predict(docs: DataFrame, model: WordModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -211,6 +211,27 @@ def test_language_of_held_out_texts(spark):
     assert [got[i][0] for i in range(1, 7)] == ["en", "de", "fr", "und", "und", "und"]
 
 
+def test_rare_language_among_many_texts_of_another(spark):
+    """Texts made up from numbered words: 3,000 of one language, 5 of the other."""
+    rng = np.random.default_rng(3)
+
+    def text(lang, size=20):
+        return " ".join(lang + "".join(chr(97 + int(d)) for d in str(n)) for n in rng.zipf(1.3, size) % 5_000)
+
+    rows = [(n, text("k"), "common") for n in range(3_000)] + [(n, text("r"), "rare") for n in range(3_000, 3_005)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    new = spark.createDataFrame([(n, text("kr"[n % 2])) for n in range(100)], "doc_id long, text string")
+    for limits in ({}, {"max_docs": 200, "max_words": 50}):
+        got = found(language.predict(new, language.learn(docs, **limits)), "id", "lang_pred")
+        assert [got[n][0] for n in range(100)] == ["common", "rare"] * 50
+
+
+def test_unseen_words_do_not_favour_the_language_with_fewer_texts():
+    counts = [("common", f"word{n}", 2) for n in range(3_000)] + [("rare", f"other{n}", 4) for n in range(100)]
+    common, rare = language.WordModel(counts).score("word7")
+    assert common > rare
+
+
 def test_quality_of_held_out_texts(spark):
     good = [" ".join(f"{w} word{n}," for w in "some quite plain text here".split()) for n in range(60)]
     bad = [t.upper().replace(",", "!!") for t in good[:30]] + [f"same{n} " * 30 for n in range(30)]
