@@ -76,7 +76,8 @@ def _matches(text: Column, pattern: str) -> Column:
 def _kind_spans(text: Column, k: int) -> Column:
     """The checked matches of one kind; texts without its characters are not searched."""
     kind = KINDS[k]
-    may = {"email": text.contains("@"), "phone": text.contains("+")}.get(kind, text.rlike("[0-9]{2}|[0-9][.]"))
+    may = {"email": text.contains("@"), "ip": text.rlike("[0-9][.]"), "card": text.rlike("[0-9][ -]?[0-9]"),
+           "phone": text.contains("+")}[kind]
     good = F.filter(_matches(text, FORMATS[kind]), lambda m: _valid(kind, m["found"]))
     spans = F.transform(good, lambda m: F.struct(F.lit(k).alias("kind"), m["start"], m["end"])).cast(SPAN)
     return F.coalesce(F.when(may, spans), F.array().cast(SPAN))
@@ -96,7 +97,7 @@ def _word(text: Column, last: bool) -> Column:
 
 def _candidates(scanned: DataFrame) -> DataFrame:
     """``id, start, end, instance, patterns, known``: identifier-like strings and the kind of a format they hold."""
-    found = scanned.where(F.col("text").rlike("[0-9]{2}|@")).select(
+    found = scanned.where(F.col("text").rlike("[0-9][ ().-]*+[0-9]|@")).select(
         "id", "spans", F.inline(_matches(F.col("text"), CANDIDATE)))
     inside = F.filter("spans", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))
     return (found.where(F.col("found").contains("@") | (F.length(_digits(F.col("found"))) >= 7))

@@ -28,6 +28,7 @@ TEXTS = [
     "é ÀB  c　d ▁ ﬁ 😀\n\n\n e", "  two  spaces  ", "<|endoftext|> as text", "a\tb\x0bc\x1cd\r\n",
     "mail a.b@c.example.com, a@b.c_d@e.f.example or x@y; from 10.0.0.1 to 300.1.1.1 and 1.2.3.4.5.6.7.8",
     "cards 4111 1111 1111 1111 and 4111-1111-1111-1112, phones +1 (555) 555-0100 and +12, id 12345678",
+    "4 1 1 1 1 1 1 1 1 1 1 1 1 1 1 1", "4-1-1-1-1-1-1-1-1-1-1-1-1-1-1-1", "1.2.3.4",
     "Released under the MIT License. This work is licensed under the GNU General Public License, version 3.",
     "Licensed under CC BY-NC 4.0. mit license license mit license",
 ]
@@ -175,6 +176,14 @@ def test_contexts_reveal_identifiers_without_a_format(spark, work):
     assert masked[20][0] == masked[3][0] == "please call [PHONE] today" and masked[21][0] == texts[21]
 
 
+def test_contexts_reveal_identifiers_written_digit_by_digit(spark, work):
+    """Invented numbers, as above."""
+    texts = [f"please call +1 555 010 {n:04d} today" for n in range(20)] + ["please call 5 5 5 0 1 0 7 today"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = found(personal_data.personal_data(docs, work), "id", "spans")
+    assert [tuple(s) for s in got[20][0]] == [(3, 12, 25)]
+
+
 def test_licenses(docs, rows):
     got = found(licenses.scan_licenses(docs), "id", "n_words", "places", "place_labels", "labels")
     for i, text in rows:
