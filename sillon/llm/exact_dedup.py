@@ -11,9 +11,10 @@ the shuffle, so a text that makes up a third of the corpus sends one row per
 task. Everything here is DataFrame functions; no Python runs on executors.
 
 Defined cases: a NULL text counts as empty; texts are equal when they are
-identical after lower-casing A-Z only; the row with the largest id stays; rows
-repeated with the same id are one document (``without_copies`` keeps one of
-them); a NULL id loses to any other. Other columns pass through untouched.
+identical after lower-casing A-Z only; the row with the largest id stays; of
+equal texts with the same id, or all without one, ``without_copies`` keeps one;
+different texts all stay, also when they share an id or have none; a NULL id
+loses to any other. Other columns pass through untouched.
 """
 
 from __future__ import annotations
@@ -92,5 +93,10 @@ def exact_copies(docs: DataFrame, work: WorkTables, id_col: str = "doc_id", text
 def without_copies(docs: DataFrame, work: WorkTables, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that stay, one of each group of equal texts, with all their columns."""
     index = build_index(docs, work, id_col, text_col)
-    stays = index.select(F.col("keep_id").alias("_keep"))
-    return docs.join(stays, docs[id_col].eqNullSafe(F.col("_keep")), "left_semi").dropDuplicates([id_col])
+    stays = index.select(F.col("key_hash").alias("_hash"), F.col("digest").alias("_digest"), F.col("keep_id").alias("_keep"))
+    body = normalised(F.col(text_col))
+    keyed = docs.withColumns({"_text_hash": F.xxhash64(body), "_text_digest": F.sha2(body, 256)})
+    same = ((F.col("_text_hash") == F.col("_hash")) & (F.col("_text_digest") == F.col("_digest"))
+            & keyed[id_col].eqNullSafe(F.col("_keep")))
+    return (keyed.join(stays, same, "left_semi").dropDuplicates(["_text_hash", "_text_digest"])
+            .drop("_text_hash", "_text_digest"))

@@ -95,6 +95,13 @@ def test_without_copies_keeps_one_of_repeated_rows(docs, rows, work):
     assert sorted(r.doc_id for r in left.collect()) == sorted(i for i, v in brute.exact_copies(rows).items() if v[2])
 
 
+def test_without_copies_keeps_different_texts_that_share_an_id_or_have_none(spark, work):
+    rows = [(None, "one"), (None, "two"), (None, "TWO"), (None, "five"), (5, "three"), (5, "four"), (5, "Four"), (6, "five"), (7, None)]
+    left = exact_dedup.without_copies(spark.createDataFrame(rows, "doc_id long, text string"), work).collect()
+    assert sorted((r.doc_id or 0, (r.text or "").lower()) for r in left) == [
+        (0, "one"), (0, "two"), (5, "four"), (5, "three"), (6, "five"), (7, "")]
+
+
 def test_directory_splits_only_overfull_buckets():
     buckets = exact_dedup.directory({0: 5, 1: 5, 6: 3}, depth=3, capacity=5)
     assert buckets == [(0, 0, 3), (1, 1, 3), (2, 3, 2), (4, 7, 1)]
