@@ -96,12 +96,12 @@ def _word(text: Column, last: bool) -> Column:
 
 
 def _candidates(scanned: DataFrame) -> DataFrame:
-    """``id, start, end, instance, patterns, known``: identifier-like strings and the kind of a format they hold."""
+    """``id, text_hash, start, end, instance, patterns, known``: identifier-like strings and the kind of a format they hold."""
     found = scanned.where(F.col("text").rlike("[0-9][ ().-]*+[0-9]|@")).select(
-        "id", "spans", F.inline(_matches(F.col("text"), CANDIDATE)))
+        "id", "text_hash", "spans", F.inline(_matches(F.col("text"), CANDIDATE)))
     inside = F.filter("spans", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))
     return (found.where(F.col("found").contains("@") | (F.length(_digits(F.col("found"))) >= 7))
-            .select("id", "start", "end", F.lower("found").alias("instance"),
+            .select("id", "text_hash", "start", "end", F.lower("found").alias("instance"),
                     F.array(_word(F.col("before"), True), _word(F.col("after"), False)).alias("patterns"),
                     F.get(inside, F.lit(0))["kind"].alias("known")))
 
@@ -137,17 +137,31 @@ def bootstrap(candidates: DataFrame, work: WorkTables, rounds: int = 3, min_know
     return revealed
 
 
-def personal_data(docs: DataFrame, work: WorkTables, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id, base, spans`` per row: format spans, and those with the ones found by context, by kind and place."""
+def _scanned(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id, text, text_hash, spans``; the hash tells texts apart that share an id."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    scanned = docs.select(F.col(id_col).alias("id"), text.alias("text")).withColumn("spans", format_spans(F.col("text")))
-    base = work.save(scanned.select("id", F.col("spans").alias("base")), "base")
+    return docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("text_hash"),
+                       format_spans(text).alias("spans"))
+
+
+def _context_spans(scanned: DataFrame, work: WorkTables) -> DataFrame:
+    """``id, text_hash, more``: the spans that contexts reveal, for texts that have any."""
     candidates = work.save(_candidates(scanned), "candidates")
     kinds = bootstrap(candidates, work)
-    more = work.save(candidates.where("known IS NULL").join(kinds, "instance").groupBy("id")
+    return work.save(candidates.where("known IS NULL AND id IS NOT NULL").join(kinds, "instance").groupBy("id", "text_hash")
                      .agg(F.collect_set(F.struct(F.col("kind").cast("int"), "start", "end")).cast(SPAN).alias("more")), "more")
-    return base.join(more, "id", "left").select(
-        "id", "base", F.array_sort(F.concat("base", F.coalesce("more", F.array().cast(SPAN)))).alias("spans"))
+
+
+def _all_spans(base: Column, more: Column) -> Column:
+    return F.array_sort(F.concat(base, F.coalesce(more, F.array().cast(SPAN))))
+
+
+def personal_data(docs: DataFrame, work: WorkTables, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id, base, spans`` per row: format spans, and those with the ones found by context, by kind and place."""
+    scanned = _scanned(docs, id_col, text_col)
+    base = work.save(scanned.select("id", "text_hash", F.col("spans").alias("base")), "base")
+    return base.join(_context_spans(scanned, work), ["id", "text_hash"], "left").select(
+        "id", "base", _all_spans(F.col("base"), F.col("more")).alias("spans"))
 
 
 def masked(text: Column, spans: Column) -> Column:
@@ -168,8 +182,10 @@ def masked(text: Column, spans: Column) -> Column:
 
 def without_personal_data(docs: DataFrame, work: WorkTables, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with all personal data masked in the text; other columns as they are."""
-    found = personal_data(docs, work, id_col, text_col).where(F.size("spans") > 0)
-    spans = work.save(found.groupBy(F.col("id").alias("_id")).agg(F.first("spans").alias("_spans")), "spans")
-    joined = docs.join(spans, docs[id_col] == F.col("_id"), "left")
-    return joined.withColumn(text_col, F.when(F.col("_spans").isNull(), F.col(text_col))
-                             .otherwise(masked(F.col(text_col), F.col("_spans")))).drop("_id", "_spans")
+    more = _context_spans(_scanned(docs, id_col, text_col), work).select(
+        F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("more").alias("_more"))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    # Formats are found in the row itself, so that a row without an id is masked too.
+    return (docs.join(more, (docs[id_col] == F.col("_id")) & (F.xxhash64(text) == F.col("_hash")), "left")
+            .withColumn("_spans", _all_spans(format_spans(text), F.col("_more")))
+            .withColumn(text_col, masked(F.col(text_col), F.col("_spans"))).drop("_id", "_hash", "_more", "_spans"))

@@ -191,6 +191,17 @@ def test_contexts_reveal_identifiers_written_digit_by_digit(spark, work):
     assert [tuple(s) for s in got[20][0]] == [(3, 12, 25)]
 
 
+def test_texts_without_an_id_or_with_a_shared_one_are_masked(spark, work):
+    """Invented addresses and numbers."""
+    texts = [(n, f"please call +1 555 010 {n:04d} today") for n in range(20)]
+    odd = [(None, "mail a@b.example"), (None, "from 10.0.0.1"), (None, None), (50, "please call 555 010 7777 today"),
+           (50, "some other text that has no number in it")]
+    docs = spark.createDataFrame(texts + odd, "doc_id long, text string")
+    got = [r.text for r in personal_data.without_personal_data(docs, work).collect()]
+    want = ["please call [PHONE] today"] * 21 + ["mail [EMAIL]", "from [IP]", odd[4][1]]
+    assert sorted(t for t in got if t is not None) == sorted(want) and got.count(None) == 1
+
+
 def test_licenses(docs, rows):
     got = found(licenses.scan_licenses(docs), "id", "n_words", "places", "place_labels", "labels")
     for i, text in rows:
