@@ -4,8 +4,8 @@ Formats (e-mail, IP address, payment card, phone) are found by pattern and
 checked. They seed a bootstrap: the word before and the word after an
 identifier are lexical patterns. A pattern is trusted by the share of its
 distinct instances that are known, an instance by the patterns it occurs in;
-trusted instances become known, for a few rounds over aggregated tables of
-patterns and instances. Identifier-like strings that no format matches are
+trusted instances become known, round by round over aggregated tables of
+patterns and instances, until no instance is new. Identifier-like strings that no format matches are
 then added where their instance became known through trusted patterns.
 
 Everything is DataFrame functions; no Python runs on executors. Patterns use
@@ -20,6 +20,8 @@ format spans; rows with a NULL id get format spans only.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -106,8 +108,7 @@ def _candidates(scanned: DataFrame) -> DataFrame:
                     F.get(inside, F.lit(0))["kind"].alias("known")))
 
 
-def bootstrap(candidates: DataFrame, work: WorkTables, rounds: int = 3, min_known: int = 5,
-              min_trust: float = 0.8) -> DataFrame:
+def bootstrap(candidates: DataFrame, work: WorkTables, min_known: int = 5, min_trust: float = 0.8) -> DataFrame:
     """``instance, kind`` of instances that trusted patterns reveal.
 
     A pattern is trusted with at least ``min_known`` distinct known instances
@@ -117,7 +118,7 @@ def bootstrap(candidates: DataFrame, work: WorkTables, rounds: int = 3, min_know
     graph = work.save(candidates.select("instance", "known", F.explode("patterns").alias("pattern"))
                       .groupBy("pattern", "instance").agg(F.max("known").alias("known")), "graph")
     revealed = work.save(graph.select("instance", F.col("known").alias("kind")).limit(0), "revealed0")
-    for n in range(1, rounds + 1):
+    for n in count(1):
         now = graph.join(revealed, "instance", "left").withColumn("kind", F.coalesce("known", "kind"))
         each = [F.count_if(F.col("kind") == k) for k in range(len(KINDS))]
         most = F.greatest(*each)
@@ -128,13 +129,13 @@ def bootstrap(candidates: DataFrame, work: WorkTables, rounds: int = 3, min_know
             .select("pattern", (F.col("kind") - 1).alias("kind"), (F.col("hits") / (F.col("n") + 1)).alias("trust")),
             f"trusted{n}")
         doubt = F.exp(F.sum(F.log1p(-F.col("trust"))))
-        new = (graph.where("known IS NULL").join(trusted, "pattern").groupBy("instance", "kind")
-               .agg(doubt.alias("doubt")).where(F.col("doubt") <= 1 - min_trust)
-               .groupBy("instance").agg(F.min_by("kind", F.struct("doubt", "kind")).alias("kind")))
-        before, revealed = revealed, work.save(new, f"revealed{n}")
-        if revealed.count() == before.count():
-            break
-    return revealed
+        new = work.save(graph.where("known IS NULL").join(revealed, "instance", "left_anti").join(trusted, "pattern")
+                        .groupBy("instance", "kind").agg(doubt.alias("doubt")).where(F.col("doubt") <= 1 - min_trust)
+                        .groupBy("instance").agg(F.min_by("kind", F.struct("doubt", "kind")).alias("kind")), f"new{n}")
+        if new.isEmpty():
+            return revealed
+        revealed = work.save(revealed.union(new), f"revealed{n}")
+        work.drop(f"revealed{n - 1}", f"trusted{n}", f"new{n}")
 
 
 def _scanned(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

@@ -202,6 +202,15 @@ def test_texts_without_an_id_or_with_a_shared_one_are_masked(spark, work):
     assert sorted(t for t in got if t is not None) == sorted(want) and got.count(None) == 1
 
 
+def test_long_chains_of_contexts_are_followed_to_their_end(spark, work):
+    """Each pattern is trusted only once the instances that the pattern before it reveals are known."""
+    rows = [(f"known{p}-{n}", 3, [f"<{p}"]) for p in range(6) for n in range(20 if p else 30)]
+    rows += [(f"new{p}-{n}", None, [f"<{p}", f"<{p + 1}"]) for p in range(6) for n in range(5)]
+    candidates = spark.createDataFrame(rows, "instance string, known int, patterns array<string>")
+    got = {r.instance: r.kind for r in personal_data.bootstrap(candidates, work).collect()}
+    assert got == {f"new{p}-{n}": 3 for p in range(6) for n in range(5)}
+
+
 def test_licenses(docs, rows):
     got = found(licenses.scan_licenses(docs), "id", "n_words", "places", "place_labels", "labels")
     for i, text in rows:
