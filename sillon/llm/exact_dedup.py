@@ -3,8 +3,8 @@
 Every distinct text has one index entry. A directory maps the leading bits of
 the text's hash to a bucket; while a bucket holds more entries than its
 capacity, it is split on the next bit, doubling the directory when needed.
-Buckets are therefore consecutive key ranges, and the index is written range
-by range. Texts that share a hash are chained in the order of their digests.
+Buckets are therefore consecutive key ranges; every entry names its bucket, but
+copies are found and looked up by hash and digest, not through buckets. Texts that share a hash are chained in the order of their digests.
 
 Copies meet by hash *and* bytes in one aggregation that Spark combines before
 the shuffle, so a text that makes up a third of the corpus sends one row per
