@@ -76,7 +76,7 @@ def _descend(levels: list[DataFrame], tops: DataFrame) -> DataFrame:
     for level in reversed(levels):
         step = F.when(F.col("_size") > 1, F.array(F.struct(
             F.coalesce("_left", F.lit("")).alias("left"), F.coalesce("_right", F.lit("")).alias("right"))))
-        above = (level.join(above.withColumnRenamed("_at", "_run"), ["_tree", "_run"])
+        above = (level.join(above.drop("_digest").withColumnRenamed("_at", "_run"), ["_tree", "_run"])
                  .withColumn("path", F.concat(F.coalesce(step, F.array().cast(STEP)), "path"))
                  .drop("_run", "_slot", "_size", "_left", "_right"))
     return above

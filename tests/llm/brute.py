@@ -117,3 +117,49 @@ def similar_vectors(rows, threshold=0.95):
 
 def crc32(ids) -> int:
     return zlib.crc32(np.array(ids, dtype="<u4").tobytes())
+
+
+def record(fields) -> str:
+    return sha("".join("-" if v is None else f"{len(str(v).encode())}:{v}" for v in fields))
+
+
+def _tree(digests, arity):
+    """The root, and for each leaf the siblings to the left and right on each level."""
+    paths, under = [[] for _ in digests], [[n] for n in range(len(digests))]
+    while len(digests) > 1:
+        starts = range(0, len(digests), arity)
+        for a in starts:
+            run = digests[a:a + arity]
+            for k in range(len(run)):
+                for n in under[a + k]:
+                    paths[n].append(("".join(run[:k]), "".join(run[k + 1:])))
+        digests, under = [sha("".join(digests[a:a + arity])) for a in starts], [sum(under[a:a + arity], []) for a in starts]
+    return digests[0], paths
+
+
+def manifest(rows, arity=8):
+    """``rows``: id, group, leaf. For each: id, leaf, root of its group, root, path."""
+    groups = defaultdict(list)
+    for row in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[2])):
+        groups[row[1]].append(row)
+    names = sorted(groups, key=lambda g: (g is not None, (g or "").encode()))
+    trees = [_tree([leaf for _, _, leaf in groups[g]], arity) for g in names]
+    root, above = _tree([top for top, _ in trees], arity)
+    return [(i, leaf, top, root, path + up) for g, (top, paths), up in zip(names, trees, above)
+            for (i, _, leaf), path in zip(groups[g], paths)]
+
+
+def trie(conversations):
+    """``conversations``: id to its (role, text) turns. One tuple per distinct opening."""
+    members, children, leaves, saved = defaultdict(list), defaultdict(list), {}, {}
+    for c, turns in conversations.items():
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(c)
+    for node in sorted(members, key=len, reverse=True):
+        if node:
+            children[node[:-1]].append(node)
+        below = children[node]
+        leaves[node] = sum(leaves[n] for n in below) or 1
+        saved[node] = sum(saved[n] for n in below) + (len(members[node]) - 1) * (len(node[-1][1]) if node else 0)
+    return sorted((min(m), len(n), min(members[n[:-1]]) if n else -1, len(m), len(children[n]), leaves[n], saved[n],
+                   sha(",".join(str(c) for c in sorted(m) if len(conversations[c]) == len(n)))) for n, m in members.items())
