@@ -103,20 +103,26 @@ def median_fill_values(weather: DataFrame, exact: bool, measures=IMPUTED_MEASURE
     return weather.agg(*aggs)
 
 
-def impute_median(weather: DataFrame, exact: bool = False, measures=IMPUTED_MEASURES) -> DataFrame:
+def impute_median(weather: DataFrame, exact: bool = False, measures=IMPUTED_MEASURES,
+                  fills: dict[str, float] | None = None) -> DataFrame:
     """Replace NULLs of each measure by its global median; an all-NULL measure stays NULL.
 
-    The medians are one aggregate row, fetched once and inlined as literals, so
-    the fill itself is a plain projection inside the scan's codegen stage.
+    The medians are one aggregate row, fetched once (or given as ``fills``) and inlined
+    as literals, so the fill itself is a plain projection inside the scan's codegen stage.
     """
-    fills = median_fill_values(weather, exact, measures).first()
+    fills = fills or median_fill_values(weather, exact, measures).first()
     return weather.withColumns({
         m: F.coalesce(F.col(m), F.lit(fills[m]).cast("double")) for m in measures})
 
 
-def clean_weather(deduped: DataFrame, cfg: Agronomy = AGRONOMY) -> DataFrame:
+def fill_values(deduped: DataFrame, cfg: Agronomy = AGRONOMY) -> dict[str, float]:
+    """What ``clean_weather`` fills each measure's gaps with."""
+    return median_fill_values(clamp_outliers(deduped, cfg), exact=True).first().asDict()
+
+
+def clean_weather(deduped: DataFrame, cfg: Agronomy = AGRONOMY, fills: dict[str, float] | None = None) -> DataFrame:
     """Deduplicated weather, capped and median-filled, with raw-value stress and balance."""
-    filled = impute_median(clamp_outliers(with_daily_stress(deduped, cfg), cfg), exact=True)
+    filled = impute_median(clamp_outliers(with_daily_stress(deduped, cfg), cfg), exact=True, fills=fills)
     return filled.select(
         "station_id", "date", *WEATHER_MEASURES, "heat_stress", "balance_mm", "loaded_at")
 

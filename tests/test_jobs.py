@@ -11,9 +11,11 @@ import shutil
 from pyspark.sql import functions as F
 
 from sillon.config import AGRONOMY
-from sillon.plans import jobs, loading, queries
-from sillon.plans.farm import Farm
+from sillon.plans import jobs, loading, queries, reenrichment
+from sillon.plans.farm import Farm, farm_folder
 from sillon.sources import sinks
+from sillon.sources.parts import PartedTable
+from sillon.sources.payloads import DAILY_ARRAYS
 from sillon.sources.storage import Versions
 
 
@@ -22,7 +24,12 @@ def _rows(df):
 
 
 def _copy(source, target):
-    shutil.copytree(source, target)
+    """The tables of ``source`` as files that a test may change, whatever the modes of the originals."""
+    for folder, _, files in os.walk(source):
+        here = os.path.join(target, os.path.relpath(folder, source))
+        os.makedirs(here, exist_ok=True)
+        for name in files:
+            shutil.copyfile(os.path.join(folder, name), os.path.join(here, name))
     return str(target)
 
 
@@ -97,6 +104,59 @@ def test_newer_payload_reaches_enriched_cycles(spark, small_dir, tmp_path):
         assert rows.where("weather_changed").count() > 0 if changed else rows.where("weather_changed").count() == 0
 
 
+def _deliver(spark, root, payload):
+    """Add one payload to a copied farm, as a further file of the table."""
+    table = f"{root}/weather_payloads.parquet"
+    if os.path.isfile(table):
+        os.rename(table, f"{root}/first.parquet")
+        os.makedirs(table)
+        os.rename(f"{root}/first.parquet", f"{table}/first.parquet")
+    spark.createDataFrame([payload], spark.read.parquet(table).schema).write.mode("append").parquet(table)
+
+
+def test_one_day_rewrites_one_month(spark, small_dir, tmp_path):
+    root, table = _copy(small_dir, tmp_path / "farm"), str(tmp_path / "merged")
+    first = loading.merge_weather_updates(spark, root, table)
+    before, station = PartedTable(spark, table).parts(), first.agg(F.min("station_id")).first()[0]
+    _deliver(spark, root, _payload(station, dt.date(2021, 5, 9), dt.datetime(2100, 1, 1), 77.0))
+    second = loading.merge_weather_updates(spark, root, table)
+    after = PartedTable(spark, table).parts()
+    assert {m for m in before.keys() | after.keys() if before.get(m) != after.get(m)} == {"2021-05"}
+    assert _rows(second) == _rows(Farm(spark, root).merged_weather) != _rows(first)
+    assert _rows(loading.merge_weather_updates(spark, root, table)) == _rows(second)
+    assert PartedTable(spark, table).parts() == after
+
+
+def test_only_cycles_that_changed_weather_reaches_are_enriched_again(spark, small_dir, tmp_path):
+    root = _copy(small_dir, tmp_path / "farm")
+
+    def refreshed():
+        loading.merge_weather_updates(spark, root)
+        got = reenrichment.enrich_changed(spark, root)
+        want = Farm(spark, root, merged=True, reuse=False)
+        assert _rows(got.enriched) == _rows(want.enriched)
+        assert _rows(reenrichment.published_farm(spark, root).weather_clean) == _rows(want.weather_clean)
+        note = PartedTable(spark, farm_folder(spark, root, "refreshed")).note()
+        return note["counts"], note["basis"]["fills"], got.enriched
+
+    counts, fills, enriched = refreshed()
+    n = enriched.count()
+    assert counts == {"enriched_again": n}
+    cycle = enriched.where("stress_days IS NOT NULL").orderBy("plot_id", "year").first()
+    _deliver(spark, root, _payload(cycle.station_id, cycle.sow_date, dt.datetime(2100, 1, 1), 900.0))
+    counts, same_fills, enriched = refreshed()
+    reached = enriched.where((F.col("station_id") == cycle.station_id) & F.lit(cycle.sow_date).between(F.col("sow_date"), F.col("harvest_date")))
+    assert same_fills == fills and counts == {"changed_days": 1, "enriched_again": reached.count()} and 0 < reached.count() < n
+    assert refreshed()[0] == {"changed_days": 0, "enriched_again": 0}
+    # Many hot days at another station, made up, move the median that fills gaps everywhere.
+    names = [n for n, _ in DAILY_ARRAYS]
+    days = [str(dt.date(2015, 1, 1) + dt.timedelta(i)) for i in range(3_000)]
+    body = json.dumps({"daily": {"time": days, **{n: [45.0] * len(days) for n in names}}})
+    _deliver(spark, root, (2, 10_000, dt.datetime(2100, 1, 2), days[0], days[-1], body))
+    counts, moved, _ = refreshed()
+    assert moved != fills and counts["changed_days"] > len(days) and counts["enriched_again"] > reached.count()
+
+
 def test_refresh_resumes_and_keeps_its_record(spark, small_dir, tmp_path):
     root = _copy(small_dir, tmp_path / "farm")
     day = dt.date(2024, 5, 1)
