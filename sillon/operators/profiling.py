@@ -6,10 +6,14 @@ whiskers); wide results are reshaped with ``inline`` of an array of structs.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import product
 from operator import and_
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +21,7 @@ from pyspark.sql import types as T
 
 from sillon.functions.numeric import half_up
 from sillon.operators.quantiles import exact_quantiles, grouped_quantiles
+from sillon.session import ship_python_code
 
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType, T.ByteType)
 
@@ -67,35 +72,51 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None, digits: int =
                                                 ("mean", "std", "min", "q25", "q50", "q75", "max")])
 
 
+def _pair_sums(columns: Sequence[str], means: list[float]):
+    """Per ordered pair of columns: rows with both values, and over them the sums of x, x squared and x times y."""
+    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((4, len(columns), len(columns)))
+        for batch in rows:
+            values = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False) for c in columns]) - means
+            there = (~np.isnan(values)).astype(float)
+            values = np.nan_to_num(values)
+            sums += np.stack([there.T @ there, values.T @ there, (values ** 2).T @ there, values.T @ values])
+        i, j = np.indices(sums.shape[1:]).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([pa.array(x.ravel()) for x in (i, j, *sums)], ["i", "j", "n", "x", "xx", "xy"])
+
+    return batches
+
+
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair over rows where both are non-NULL.
 
-    corr = covar_samp / (stddev_samp x * stddev_samp y), each restricted to the
-    pair's complete rows; NULL for fewer than 2 rows or a zero deviation.
-    Each row is stacked into its column pairs (i <= j) and the pairs are
-    grouped: one small group per pair, combined on every task before the
-    shuffle, so the stacking never crosses the network.
+    NULL for fewer than 2 such rows or a deviation of zero. Each task multiplies
+    its rows' matrix with its transpose, missing values masked, and sends one
+    small matrix of sums for all pairs. Columns are centred first, so that the
+    sums keep their precision.
     """
-    cols = list(columns)
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    stacked = df.select(F.inline(F.array(*[
-        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
-                 F.col(cols[i]).cast("double").alias("a"), F.col(cols[j]).cast("double").alias("b"))
-        for i, j in pairs])))
-    stats = (stacked.where(F.col("a").isNotNull() & F.col("b").isNotNull())
-             .groupBy("i", "j")
-             .agg(F.count(F.lit(1)).alias("n"), F.covar_samp("a", "b").alias("cov"),
-                  F.stddev_samp("a").alias("sa"), F.stddev_samp("b").alias("sb")))
-    spark = df.sparkSession
-    names = spark.createDataFrame([(i, j, cols[i], cols[j]) for i, j in pairs],
-                                  "i int, j int, x string, y string")
-    per_pair = names.join(stats, ["i", "j"], "left")
-    corr = F.when(F.col("n") >= 2, F.try_divide(F.col("cov"), F.col("sa") * F.col("sb")))
-    n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
-    upper = per_pair.select("x", "y", corr.alias("corr"), n.alias("n_pairs"))
-    lower = per_pair.where(F.col("i") != F.col("j")).select(
-        F.col("y").alias("x"), F.col("x").alias("y"), corr.alias("corr"), n.alias("n_pairs"))
-    return upper.unionByName(lower)
+    ship_python_code()
+    columns = list(columns)
+    values = df.select(*(F.col(c).cast("double").alias(c) for c in columns))
+    means = [m or 0.0 for m in values.agg(*(F.avg(c) for c in columns)).first()]
+    sums = (values.mapInArrow(_pair_sums(columns, means), "i int, j int, n double, x double, xx double, xy double")
+            .groupBy("i", "j").agg(*(F.sum(c).alias(c) for c in ("n", "x", "xx", "xy"))))
+    there = {(r.i, r.j): r for r in sums.collect()}  # one row per pair of columns
+
+    def spread(i: int, j: int) -> float:
+        """Squared deviations of column i over its rows with j; what rounding leaves of none is none."""
+        s = there[i, j]
+        left = s.xx - s.x ** 2 / s.n
+        return left if left > 1e-12 * (s.xx + s.n * means[i] ** 2 * 1e-16) else 0.0
+
+    rows = []
+    for (i, x), (j, y) in product(enumerate(columns), repeat=2):
+        s = there.get((i, j))
+        n, both = int(s.n) if s else 0, None
+        if n >= 2 and (size := math.sqrt(spread(i, j)) * math.sqrt(spread(j, i))) > 0:
+            both = (s.xy - s.x * there[j, i].x / s.n) / size
+        rows.append((x, y, both, n))
+    return df.sparkSession.createDataFrame(rows, "x string, y string, corr double, n_pairs bigint")
 
 
 def top_correlations(matrix: DataFrame, target: str = "yield_t_ha", k: int = 8) -> DataFrame:

@@ -138,10 +138,24 @@ def standardize_profiles(spark: SparkSession, root: str) -> DataFrame:
     return segmentation.standardize(prof, segmentation.scaling_stats(prof))
 
 
+def _saved_segments(spark: SparkSession, root: str, profiles: DataFrame, *settings) -> str:
+    """The folder of the segments fitted on these profiles, with scaling and centroids; fitted now if they are new."""
+    saved = Versions(spark, farm_folder(spark, root, "segments", segmentation.content_key(profiles, *settings)))
+    path = saved.current()
+    if path is None:
+        path = saved.new()
+        segmentation.fit_and_save(profiles, path)
+        saved.complete(path)
+    return path
+
+
 def segment_plots(spark: SparkSession, root: str, farm: Farm | None = None) -> DataFrame:
-    """Three k-means performance segments of the plots, 0 the best by mean yield."""
-    prof = segmentation.plot_profile((farm or Farm(spark, root)).enriched)
-    return segmentation.segment(prof, segmentation.standardize(prof, segmentation.scaling_stats(prof)))
+    """Three k-means performance segments of the plots, 0 the best by mean yield.
+
+    They are saved with their scaling and centroids, so that plots can be assigned to them later.
+    """
+    profiles = segmentation.plot_profile((farm or Farm(spark, root)).enriched)
+    return spark.read.parquet(f"{_saved_segments(spark, root, profiles)}/plots")
 
 
 def segment_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -157,13 +171,7 @@ def segment_assignment(spark: SparkSession, root: str, fit_year: int = 2022) ->
     """
     enriched = Farm(spark, root).enriched
     history = segmentation.plot_profile(enriched.where(F.col("year") <= fit_year))
-    saved = Versions(spark, farm_folder(spark, root, "segments", segmentation.content_key(history, fit_year)))
-    path = saved.current()
-    if path is None:
-        path = saved.new()
-        segmentation.fit_and_save(history, path)
-        saved.complete(path)
-    return segmentation.assign_changed(spark, path, segmentation.plot_profile(enriched))
+    return segmentation.assign_changed(spark, _saved_segments(spark, root, history, fit_year), segmentation.plot_profile(enriched))
 
 
 def _elbow(spark: SparkSession, root: str) -> DataFrame:
@@ -222,6 +230,12 @@ def recent_crop_prices(spark: SparkSession, root: str, n: int = MODELS.horizon_w
     return forecast.last_n_per_series(weeks, n).select("crop", "recency", "date", "price")
 
 
+def price_bands_by_horizon(spark: SparkSession, root: str) -> DataFrame:
+    """Price forecasts with an 80% band that widens with the weeks ahead, as far as earlier forecasts missed."""
+    series = forecast.weekly_series(Farm(spark, root).latest_quotes)
+    return forecast.with_horizon_bands(forecast.components(forecast.fit_models(series), series), series)
+
+
 def backtest_prices(spark: SparkSession, root: str, weeks: int = MODELS.horizon_weeks) -> DataFrame:
     """Forecast each crop's last ``weeks`` weeks from the history before them, beside what was paid."""
     return forecast.backtest(forecast.weekly_series(Farm(spark, root).latest_quotes), weeks)

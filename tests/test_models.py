@@ -61,7 +61,7 @@ def test_forecast_recovers_trend_and_season(spark):
     assert 0.9 < sum(factors) / len(factors) < 1.1
 
 
-def test_segments_recover_planted_clusters(spark):
+def test_segments_recover_planted_clusters_and_are_saved(spark, tmp_path):
     rng = np.random.default_rng(11)
     rows = []
     centres = [(30.0, 4.0, 5e6, 0.9, 0.1, 0), (10.0, 2.0, 1e6, 0.7, 0.3, 2), (2.0, 0.5, 1e5, 0.5, 0.5, 5)]
@@ -73,13 +73,36 @@ def test_segments_recover_planted_clusters(spark):
     prof = spark.createDataFrame(rows, "plot_id string, crop string, yield_mean double, yield_std double, "
                                        "margin_mean double, fertility_mean double, risk_mean double, "
                                        "deficit_alerts bigint")
-    z = segmentation.standardize(prof, segmentation.scaling_stats(prof))
-    segs, _ = segmentation.segment(prof, z)
+    path = str(tmp_path / "segments")
+    segmentation.fit_and_save(prof, path)
+    segs = spark.read.parquet(f"{path}/plots")
     got = {r.plot_id: r.segment for r in segs.collect()}
     for c in range(3):
         assert {got[f"P{c}-{i}"] for i in range(60)} == {c}
     labels = {r.segment: r.segment_label for r in segs.select("segment", "segment_label").distinct().collect()}
     assert labels == {0: "Haute Performance", 1: "Performance Moyenne", 2: "Sous-Performance"}
+    scaling = {r.feature: (r["mean"], r.deviation) for r in spark.read.parquet(f"{path}/scaling").collect()}
+    assert scaling == segmentation.scaling_stats(prof)
+    # From the saved scaling and centroids alone, renamed plots get the segments of the originals.
+    again = segmentation.assign_changed(spark, path, prof.withColumn("plot_id", F.concat(F.lit("new "), "plot_id"))).collect()
+    assert {r.plot_id[4:]: r.segment for r in again} == got and {r.change for r in again} == {"new"}
+
+
+def test_bands_widen_with_the_horizon_and_hold_unseen_weeks(spark, small_dir):
+    series = forecast.weekly_series(Farm(spark, small_dir).latest_quotes)
+    cut = series.join(series.groupBy("crop").agg(F.max("week_end").alias("last")), "crop")
+    seen = cut.where(F.datediff("last", "week_end") >= 182).select(*series.columns)
+    long = seen.groupBy("crop").count().where("count >= 156").select("crop")
+    bands = forecast.with_horizon_bands(forecast.components(forecast.fit_models(seen), seen), seen)
+    rows = bands.orderBy("crop", "horizon").collect()
+    assert all(0 < r.price_low <= r.price <= r.price_high for r in rows)
+    widths = {}
+    for r in rows:
+        widths.setdefault(r.crop, []).append(r.price_high / r.price_low)
+    assert all(len(w) == 26 and all(a <= b for a, b in zip(w, w[1:])) and w[0] < w[-1] for w in widths.values())
+    later = series.join(long, "crop").withColumnRenamed("week_end", "date").join(bands, ["crop", "date"])
+    inside = later.select(F.avg(F.col("value").between(F.col("price_low"), F.col("price_high")).cast("double"))).first()[0]
+    assert 0.7 <= inside <= 0.95
 
 
 def test_yield_forest_invariants_and_reload(spark, small_dir, tmp_path):
@@ -135,7 +158,7 @@ def test_exact_quantiles_many_columns(spark):
     b = rng.integers(0, 3, size=2000).astype(float)
     rows = [(float(x), float(y), 5.0) for x, y in zip(a, b)] + [(None, None, None)]
     df = spark.createDataFrame(rows, "a double, b double, c double")
-    got = exact_quantiles(df, ["a", "b", "c"], [0.25, 0.5, 0.75], accuracy=100)
+    got = exact_quantiles(df, ["a", "b", "c"], [0.25, 0.5, 0.75])
     for name, vals in (("a", a), ("b", b), ("c", np.full(2000, 5.0))):
         want = [float(np.quantile(vals, p)) for p in (0.25, 0.5, 0.75)]
         assert all(math.isclose(g, w, abs_tol=1e-12) for g, w in zip(got[name], want)), name

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -181,6 +182,19 @@ def test_mean_of_means_and_row_mean(spark):
     assert reports.farm_kpis(reports.plot_performance(e)).first().total_alerts == 2
 
 
+def test_correlations_of_columns_with_gaps_match_numpy(spark):
+    rng = np.random.default_rng(4)
+    a = rng.normal(1e6, 1.0, 500)
+    b, c = a + rng.normal(0, 0.5, 500), np.where(np.arange(500) % 3, 7.3, rng.normal(size=500))
+    gaps = [(float(x) if n % 5 else None, float(y) if n % 3 else None, float(z)) for n, (x, y, z) in enumerate(zip(a, b, c))]
+    got = {(r.x, r.y): (r["corr"], r.n_pairs) for r in profiling.correlation_matrix(
+        spark.createDataFrame(gaps, "a double, b double, c double").repartition(4), ["a", "b", "c"]).collect()}
+    both = [n for n in range(500) if n % 5 and n % 3]
+    assert got["a", "b"] == got["b", "a"] and got["a", "b"][1] == len(both)
+    assert abs(got["a", "b"][0] - np.corrcoef(a[both], b[both])[0, 1]) < 1e-9
+    assert got["b", "c"][0] is None  # c is constant wherever b has a value
+
+
 def test_constant_column_correlation_is_null(spark):
     df = spark.createDataFrame([(1.0, 5.0), (2.0, 5.0), (3.0, 5.0)], "a double, b double")
     got = {(r.x, r.y): r.corr for r in profiling.correlation_matrix(df, ["a", "b"]).collect()}
