@@ -34,7 +34,7 @@ UNKNOWN = "und"
 def sampled(rows: DataFrame, key: Column, most: int) -> DataFrame:
     """About ``most`` rows, spread evenly by a hash of ``key``; all of them if there are fewer."""
     total = rows.count()
-    return rows if total <= most else rows.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < 1_000_000 * most // total)
+    return rows if total <= most else rows.where(F.pmod(F.xxhash64(key), F.lit(1 << 48)) < (most << 48) // total)
 
 
 def _share(room: Column, of: Column, *keys: str) -> Column:

@@ -11,7 +11,8 @@ whole.
 
 Defined cases: a NULL or empty text has one passage without words and gets a
 score as well; repeated rows get equal scores; without any labelled document
-every score is 1, so that nothing is rejected.
+every score is 1, so that nothing is rejected; an empty table has no scores;
+other columns, whatever their names, are ignored and pass through ``accepted``.
 """
 
 from __future__ import annotations
@@ -119,21 +120,22 @@ class AttentionModel:
 
 def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
           max_docs: int = 4_000, max_passages: int = 64) -> AttentionModel:
-    """Fit on about ``max_docs`` labelled documents of at most ``max_passages`` passages each."""
+    """Fit on about ``max_docs`` labelled documents, and on at most ``max_passages`` passages of each."""
     ship_python_code()
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(rows, "text"):
             found = [encode(t) for t in batch.column("text").to_pylist()]
-            few = pa.array([len(f) <= max_passages for f in found])
+            # Of a longer text, passages at even distances.
+            found = [f if len(f) <= max_passages else f[np.linspace(0, len(f) - 1, max_passages).astype(int)] for f in found]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"),
                                               pa.array([f.astype("<f8").tobytes() for f in found])],
-                                             ["id", "label", "passages"]).filter(few)
+                                             ["id", "label", "passages"])
 
-    marks = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("_id"), F.col(label_col).cast("double").alias("label"))
+    marks = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("_id"), F.col(label_col).cast("double").alias("_label"))
     chosen = sampled(marks, F.col("_id"), max_docs)
     rows = (docs.join(F.broadcast(chosen), docs[id_col] == F.col("_id"))  # `max_docs` bounds what is broadcast
-            .select(F.col(id_col).cast("long").alias("id"), "label", F.col(text_col).alias("text"))
+            .select(F.col(id_col).cast("long").alias("id"), F.col("_label").alias("label"), F.col(text_col).alias("text"))
             .mapInArrow(batches, "id long, label double, passages binary").collect())
     rows.sort(key=lambda r: (r.id, r.label, r.passages))
     width = encode(None).shape[1]

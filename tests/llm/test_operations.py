@@ -202,6 +202,24 @@ def test_texts_without_an_id_or_with_a_shared_one_are_masked(spark, work):
     assert sorted(t for t in got if t is not None) == sorted(want) and got.count(None) == 1
 
 
+def test_text_with_very_many_matches(spark):
+    """Invented addresses and numbers: 100,000 addresses after as many numbers, in one text."""
+    numbers, addresses = "".join(f"{10 + n % 90}, " for n in range(100_000)), "".join(f"é{n}@b.example " for n in range(100_000))
+    docs = spark.createDataFrame([(1, numbers + addresses)], "doc_id long, text string")
+    row = personal_data.personal_data(docs, WorkTables(spark, "test")).first()
+    assert [f"email:{s.start}:{s.end}" for s in row.base] == brute.format_spans(numbers + addresses)
+    left = personal_data.without_personal_data(docs, WorkTables(spark, "test")).first().text
+    assert left == numbers + "é[EMAIL] " * 100_000
+
+
+def test_contexts_reach_texts_without_an_id_and_hold_whole_words(spark, work):
+    """Invented numbers: two context words that differ only far from the number are two patterns."""
+    near, far = "n" + "x" * 120, "f" + "x" * 120
+    texts = [(n, f"{near} +1 555 010 {n:04d} {near}") for n in range(20)] + [(None, f"{near} 555 010 7777 {near}"), (None, f"{far} 555 010 8888 {far}")]
+    left = personal_data.without_personal_data(spark.createDataFrame(texts, "doc_id long, text string"), work)
+    assert {r.text for r in left.where("doc_id IS NULL").collect()} == {f"{near} [PHONE] {near}", texts[-1][1]}
+
+
 def test_long_chains_of_contexts_are_followed_to_their_end(spark, work):
     """Each pattern is trusted only once the instances that the pattern before it reveals are known."""
     rows = [(f"known{p}-{n}", 3, [f"<{p}"]) for p in range(6) for n in range(20 if p else 30)]
@@ -272,12 +290,12 @@ def test_quality_of_held_out_texts(spark):
     good = [" ".join(f"{w} word{n}," for w in "some quite plain text here".split()) for n in range(60)]
     bad = [t.upper().replace(",", "!!") for t in good[:30]] + [f"same{n} " * 30 for n in range(30)]
     rows = [(n, t) for n, t in enumerate(good + bad)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, label string")
     labels = spark.createDataFrame([(n, int(n < 60)) for n, _ in rows if n % 4], "doc_id long, quality int")
     model = quality.learn(docs, labels)
     kept = {r.doc_id for r in quality.accepted(docs, model).collect()}
     assert kept == set(range(60))
-    odd = spark.createDataFrame([(1, None), (2, ""), (3, "x" * 50_000)], docs.schema)
+    odd = spark.createDataFrame([(1, None, None), (2, "", ""), (3, "x" * 50_000, "x")], docs.schema)
     assert all(0 <= r.score <= 1 for r in quality.score(odd, model).collect())
 
 
