@@ -88,6 +88,27 @@ def test_segments_recover_planted_clusters_and_are_saved(spark, tmp_path):
     assert {r.plot_id[4:]: r.segment for r in again} == got and {r.change for r in again} == {"new"}
 
 
+def test_silhouettes_match_every_pair(spark):
+    """Two partitions of made-up plots; one has a plot alone in its segment, and some plots are equal."""
+    rng = np.random.default_rng(6)
+    z = np.round(rng.normal(size=(90, 6)), 1)
+    z[5:9] = z[4]
+    two, three = (z[:, 0] > 0).astype(int), np.where(np.arange(90) == 7, 2, (z[:, 1] > 0).astype(int))
+    rows = [(f"P{n}", *map(float, v), int(two[n]), int(three[n])) for n, v in enumerate(z)]
+    names = ", ".join(f"{c} double" for c in segmentation.Z_COLUMNS)
+    df = spark.createDataFrame(rows, f"plot_id string, {names}, cluster_2 int, cluster_3 int")
+    distance, want = np.linalg.norm(z[:, None] - z[None], axis=2), []
+    for label in (two, three):
+        scores = []
+        for n in range(90):
+            same = (label == label[n]) & (np.arange(90) != n)
+            near = min(distance[n, label == other].mean() for other in set(label) - {label[n]})
+            own = distance[n, same].mean() if same.any() else None
+            scores.append(0.0 if own is None else (near - own) / max(near, own))
+        want.append(np.mean(scores))
+    assert np.allclose(segmentation.silhouettes(df, [2, 3], rows=40), want)
+
+
 def test_bands_widen_with_the_horizon_and_hold_unseen_weeks(spark, small_dir):
     series = forecast.weekly_series(Farm(spark, small_dir).latest_quotes)
     cut = series.join(series.groupBy("crop").agg(F.max("week_end").alias("last")), "crop")
