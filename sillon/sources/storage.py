@@ -6,6 +6,7 @@ All access goes through Hadoop's file system layer, so ``hdfs://``, ``s3a://``,
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,19 @@ def fingerprint(spark: SparkSession, path: str) -> str | None:
     return "|".join(sorted(found))
 
 
+def date_in_order(spark: SparkSession, folders: list[str]) -> None:
+    """Let the files of each folder look a second older than those of the next one.
+
+    File streams read the oldest files first. Object stores that cannot set a
+    file's time leave it as it is.
+    """
+    start = int(time.time()) - len(folders)
+    for i, folder in enumerate(folders):
+        fs, where = _located(spark, folder)
+        for status in fs.listStatus(where):
+            fs.setTimes(status.getPath(), 1000 * (start + i), -1)
+
+
 class Versions:
     """Successive versions of a set of tables, or of a saved model, below one folder.
 

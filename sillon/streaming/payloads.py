@@ -1,49 +1,55 @@
 """Continuous ingest of weather payloads as they land.
 
-Each micro-batch is parsed and validated exactly like the batch ingest; its
-quarantined payloads and its day rows are written under the batch id (a retried
-batch overwrites its own folder; the checkpoint records which files were
-done). The weather table is the upsert of all batches: per station and day,
-the delivery with the greatest ``fetched_at``, then ``payload_id``, so a
-payload fetched long after the days it covers still wins over older ones.
+Each micro-batch is parsed and validated exactly like the batch ingest. Its day
+rows are merged into the weather table, which is kept by month: only months that
+the batch touches are written again. Per station and day, the delivery with the
+greatest ``fetched_at``, then ``payload_id`` stays, so a payload fetched long
+after the days it covers still wins over older ones. Rejected payloads are kept
+by batch. A batch that runs twice changes nothing.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from sillon.sources import payloads as pl
+from sillon.sources.parts import PartedTable, month_of
 from sillon.sources.schemas import WEATHER_PAYLOADS
+from sillon.streaming.files import follow
+
+DAYS_SCHEMA = ("station_id long, date date, temp_max double, temp_min double, temp_mean double, rain_mm double, "
+               "rain_hours double, et_mm double, sunshine_h double, wind_max_kmh double, fetched_at timestamp, "
+               "payload_id long")
+QUARANTINE_SCHEMA = ("payload_id long, station_id long, fetched_at timestamp, start_date string, end_date string, "
+                     "reason string")
 
 
-def _write_batch(days_sink: str, quarantine_sink: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
+def _merge_batch(table: str):
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         parsed = pl.parse(batch).cache()
         try:
-            (pl.day_rows(parsed).withColumn("batch_id", F.lit(batch_id).cast("long"))
-               .write.mode("overwrite").parquet(os.path.join(days_sink, f"batch_id={batch_id}")))
-            (pl.quarantine(parsed).withColumn("batch_id", F.lit(batch_id).cast("long"))
-               .write.mode("overwrite").parquet(os.path.join(quarantine_sink, f"batch_id={batch_id}")))
+            PartedTable(spark, f"{table}/days").upsert(pl.day_rows(parsed), month_of("date"), pl.latest_days)
+            PartedTable(spark, f"{table}/quarantine").publish(
+                pl.quarantine(parsed), F.lit(str(batch_id)), [str(batch_id)], {})
         finally:
             parsed.unpersist()
-    return write
+    return update
+
+
+def start(spark: SparkSession, landing: str, table: str, checkpoint: str,
+          files_per_trigger: int = 12, available_now: bool = True) -> StreamingQuery:
+    """Start merging payloads that land below ``landing`` into the weather table in folder ``table``."""
+    return follow(spark, landing, WEATHER_PAYLOADS, _merge_batch(table), checkpoint, files_per_trigger, available_now)
 
 
-def start(spark: SparkSession, landing: str, days_sink: str, quarantine_sink: str, checkpoint: str,
-          files_per_trigger: int = 1, available_now: bool = True):
-    """Start the payload stream over ``landing``; returns the StreamingQuery."""
-    src = (spark.readStream.schema(WEATHER_PAYLOADS).option("maxFilesPerTrigger", files_per_trigger)
-           .parquet(landing))
-    writer = (src.writeStream.foreachBatch(_write_batch(days_sink, quarantine_sink))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+def current(spark: SparkSession, table: str) -> DataFrame:
+    """The weather table: one delivery per station and day, with indicators."""
+    return pl.with_indicators(PartedTable(spark, f"{table}/days").read(DAYS_SCHEMA))
 
 
-def current(spark: SparkSession, days_sink: str) -> DataFrame:
-    """The upserted weather table: latest delivery per station and day, with indicators."""
-    days = spark.read.parquet(days_sink).select(*pl.DAY_COLUMNS)
-    return pl.with_indicators(pl.latest_days(days))
+def quarantined(spark: SparkSession, table: str) -> DataFrame:
+    """All rejected payloads with their reason, once each however often they were delivered."""
+    return PartedTable(spark, f"{table}/quarantine").read(QUARANTINE_SCHEMA).distinct()

@@ -1,105 +1,64 @@
 """Weekly station weather maintained from daily rows as they land.
 
-Daily rows stream in from a landing folder. State is kept per (station, week):
-the latest delivery of each of that week's days, at most seven rows, so state
-grows with the number of station-weeks and never with late or repeated
-deliveries. Whenever a batch touches a week, the week's current days are
-emitted; ``foreachBatch`` aggregates them with the same expressions as the
-batch weekly report and appends the revised weeks under the batch id. A
-retried batch overwrites its own folder, and the checkpoint records progress,
-so a restart neither loses nor double-counts rows. The current table is the
-newest revision of every week.
+Two tables are kept by the month in which a week starts: the latest delivery of
+every station's day, and the weekly figures made from them. A micro-batch merges
+its rows into the months they belong to and works out the weeks of these months
+anew, with the same expressions as the weekly report. Late and corrected days
+thus revise their week, however old it is, and other months are not touched. A
+batch that runs twice changes nothing, so a restart neither loses nor
+double-counts rows.
 """
 
 from __future__ import annotations
 
-import json
-import os
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from sillon.functions.calendar import week_start
 from sillon.operators.cleaning import clamp_outliers, dedup_weather, with_daily_stress
-from sillon.operators.dedup import desc_nulls_low, latest_per_key
 from sillon.operators.reports import weekly_weather
-from sillon.session import ship_python_code
-from sillon.sources.schemas import WEATHER_DAILY, WEATHER_MEASURES
-
-DAY_FIELDS = ("station_id", "date", *WEATHER_MEASURES, "loaded_at")
-EMIT_SCHEMA = ("station_id long, week_start date, date date, temp_max double, temp_min double, "
-               "temp_mean double, rain_mm double, rain_hours double, et_mm double, sunshine_h double, "
-               "wind_max_kmh double, loaded_at timestamp")
-STATE_SCHEMA = "days string"
-
-
-def _update_week(key, batches, state):
-    """Merge new deliveries into the week's days (latest loaded_at wins) and emit the week."""
-    days = {}
-    if state.exists:
-        for d in json.loads(state.get[0]):
-            days[d["date"]] = d
-    for pdf in batches:
-        for rec in pdf.to_dict("records"):
-            day = str(rec["date"])
-            new = {k: (None if pd.isna(rec[k]) else rec[k]) for k in DAY_FIELDS if k != "date"}
-            new["loaded_at"] = pd.Timestamp(rec["loaded_at"]).isoformat()
-            new["date"] = day
-            old = days.get(day)
-            if old is None or _newer(new, old):
-                days[day] = new
-    state.update((json.dumps(list(days.values())),))
-    rows = []
-    for d in days.values():
-        rows.append({**{m: d.get(m) for m in WEATHER_MEASURES}, "station_id": key[0], "week_start": key[1],
-                     "date": pd.Timestamp(d["date"]).date(), "loaded_at": pd.Timestamp(d["loaded_at"])})
-    yield pd.DataFrame(rows, columns=["station_id", "week_start", "date", *WEATHER_MEASURES, "loaded_at"])
-
-
-def _newer(new: dict, old: dict) -> bool:
-    """Later loaded_at wins; equal stamps keep the greater measures (a total order)."""
-    a, b = new["loaded_at"], old["loaded_at"]
-    if a != b:
-        return a > b
-    na = tuple((v is not None, v) for v in (new.get(m) for m in WEATHER_MEASURES))
-    nb = tuple((v is not None, v) for v in (old.get(m) for m in WEATHER_MEASURES))
-    return na > nb
-
-
-def _write_batch(sink: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        days = with_daily_stress(batch.drop("week_start"))
-        weeks = weekly_weather(clamp_outliers(days))
-        (weeks.withColumn("batch_id", F.lit(batch_id).cast("long"))
-              .write.mode("overwrite").parquet(os.path.join(sink, f"batch_id={batch_id}")))
-    return write
-
-
-def start(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-          files_per_trigger: int = 1, available_now: bool = True):
-    """Start the stream over ``landing``; returns the StreamingQuery."""
-    ship_python_code()
-    src = (spark.readStream.schema(WEATHER_DAILY).option("maxFilesPerTrigger", files_per_trigger)
-           .parquet(landing))
-    keyed = src.withColumn("week_start", week_start(F.col("date")))
-    emitted = keyed.groupBy("station_id", "week_start").applyInPandasWithState(
-        _update_week, EMIT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    writer = (emitted.writeStream.foreachBatch(_write_batch(sink))
-              .option("checkpointLocation", checkpoint).outputMode("update"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def current(spark: SparkSession, sink: str) -> DataFrame:
-    """The newest revision of every (station, week)."""
-    revisions = spark.read.parquet(sink)
-    latest = latest_per_key(revisions, ["station_id", "week_start"], [desc_nulls_low("batch_id")])
-    return latest.select("station_id", "week_start", "temp_mean", "temp_max", "temp_min",
-                         "rain_total_mm", "stress_days", "balance_mm")
+from sillon.sources.parts import PartedTable
+from sillon.sources.schemas import WEATHER_DAILY
+from sillon.streaming.files import follow
+
+WEEKS_SCHEMA = ("station_id long, week_start date, temp_mean double, temp_max double, temp_min double, "
+                "rain_total_mm double, stress_days long, balance_mm double")
+
+
+def _month(monday: Column) -> Column:
+    return F.coalesce(F.date_format(monday, "yyyy-MM"), F.lit("undated"))
+
+
+def _revise_weeks(table: str):
+    def update(batch: DataFrame, batch_id: int) -> None:
+        days = PartedTable(batch.sparkSession, f"{table}/days")
+        batch = batch.cache()
+        try:
+            months = days.upsert(batch, _month(week_start(F.col("date"))), dedup_weather)
+        finally:
+            batch.unpersist()
+        if months:
+            PartedTable(batch.sparkSession, f"{table}/weeks").publish(
+                _weeks(days.read(WEATHER_DAILY, months)), _month(F.col("week_start")), months, {})
+    return update
+
+
+def _weeks(latest_days: DataFrame) -> DataFrame:
+    return weekly_weather(clamp_outliers(with_daily_stress(latest_days)))
+
+
+def start(spark: SparkSession, landing: str, table: str, checkpoint: str,
+          files_per_trigger: int = 12, available_now: bool = True) -> StreamingQuery:
+    """Start keeping the weeks in folder ``table`` up to date with daily rows that land below ``landing``."""
+    return follow(spark, landing, WEATHER_DAILY, _revise_weeks(table), checkpoint, files_per_trigger, available_now)
+
+
+def current(spark: SparkSession, table: str) -> DataFrame:
+    """The weekly figures as they stand."""
+    return PartedTable(spark, f"{table}/weeks").read(WEEKS_SCHEMA)
 
 
 def batch_equivalent(weather_raw: DataFrame) -> DataFrame:
     """What the stream converges to: weekly weather over deduplicated, capped days."""
-    return weekly_weather(clamp_outliers(with_daily_stress(dedup_weather(weather_raw))))
+    return _weeks(dedup_weather(weather_raw))
