@@ -8,7 +8,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from sillon.models import forecast, isolation, segmentation, yield_model
+from sillon.models import changepoints, forecast, isolation, segmentation, yield_model
 from sillon.operators.quantiles import exact_quantile
 from sillon.plans.farm import Farm
 
@@ -61,6 +61,40 @@ def test_forecast_recovers_trend_and_season(spark):
     assert 0.9 < sum(factors) / len(factors) < 1.1
 
 
+def test_one_break_in_a_price_trend_is_found_as_one(spark):
+    rng, start, broken = np.random.default_rng(5), dt.date(2019, 1, 6), 149  # one of the weeks where a break may lie
+    values = np.exp(6 + 0.0006 * np.arange(312) + 0.004 * np.maximum(np.arange(312) - broken, 0) + rng.normal(0, 0.01, 312))
+    series = spark.createDataFrame([("Maïs", start + dt.timedelta(days=7 * w), float(v)) for w, v in enumerate(values)],
+                                   "crop string, week_end date, value double")
+    fit = forecast.fit_models(series).first()
+    large = [(at, change) for at, change in zip(fit.changepoints, fit.deltas) if abs(change) > 0.05 * max(fit.deltas)]
+    assert len(large) == 1 and sum(change == 0 for change in fit.deltas) > 20
+    at, change = large[0]
+    assert abs(at - broken / 311) < 1e-9 and abs(change / (0.004 * 311) - 1) < 0.05
+
+
+def test_breaks_meet_the_conditions_of_the_least_penalised_error():
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(80, 12))
+    x[:, 3] = 0.0  # a column that explains nothing
+    gram, target = x.T @ x, x.T @ (2 * x[:, 1] - x[:, 7] + rng.normal(0, 0.3, 80))
+    d = changepoints.soft_threshold_descent(gram, target, np.full(12, 9.0), np.zeros(12))
+    slope = target - gram @ d
+    used = d != 0
+    assert used[[1, 7]].all() and not used[3] and used.sum() < 12
+    assert np.allclose(slope[used], 9.0 * np.sign(d[used]), atol=1e-4) and (abs(slope[~used]) <= 9.0 + 1e-4).all()
+
+
+def test_short_price_histories_give_forecasts_near_their_last_year(spark):
+    rng, start = np.random.default_rng(8), dt.date(2024, 1, 7)
+    rows = [(f"crop {n}", start + dt.timedelta(days=7 * w), float(300 * math.exp(rng.normal(0, 0.05))))
+            for n in (2, 3, 7, 8, 9, 12, 20, 30, 45, 60, 90) for w in range(n)]
+    series = spark.createDataFrame(rows, "crop string, week_end date, value double")
+    found = forecast.forecast_prices(forecast.components(forecast.fit_models(series), series)).collect()
+    assert len(found) == 11 * 26
+    assert [(r.crop, r.price) for r in found if not 150 < r.price < 600] == []
+
+
 def test_segments_recover_planted_clusters_and_are_saved(spark, tmp_path):
     rng = np.random.default_rng(11)
     rows = []
