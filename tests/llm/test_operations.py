@@ -102,6 +102,24 @@ def test_without_copies_keeps_different_texts_that_share_an_id_or_have_none(spar
         (0, "one"), (0, "two"), (5, "four"), (5, "three"), (6, "five"), (7, "")]
 
 
+def test_copies_are_found_through_small_buckets_with_several_readers(spark, docs, rows, work):
+    hot = [(10_000 + i, "One text with Many copies") for i in range(300)]
+    more = docs.select("doc_id", "text").union(spark.createDataFrame(hot, "doc_id long, text string"))
+    got = exact_dedup.exact_copies(more, work, capacity=3)
+    assert found(got, "doc_id", "keep_id", "group_size", "kept", "digest") == brute.exact_copies(rows + hot)
+
+
+def test_index_buckets_are_key_ranges_within_their_capacity(docs, work):
+    index = exact_dedup.build_index(docs, work, capacity=3)
+    buckets = {}
+    for r in index.entries.collect():
+        buckets.setdefault(r.bucket, []).append(r.key_hash % 2 ** 64)
+    assert len(buckets) > 4 and max(map(len, buckets.values())) <= 3
+    ranges = [(min(hashes), max(hashes)) for _, hashes in sorted(buckets.items())]
+    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+    assert len({os.path.dirname(f) for f in index.entries.inputFiles()}) == len(buckets)  # a folder for each
+
+
 def test_directory_splits_only_overfull_buckets():
     buckets = exact_dedup.directory({0: 5, 1: 5, 6: 3}, depth=3, capacity=5)
     assert buckets == [(0, 0, 3), (1, 1, 3), (2, 3, 2), (4, 7, 1)]
