@@ -154,7 +154,8 @@ def query_alerts(spark: SparkSession, root: str, resolved: bool = False, run_ts=
 def alert_onset(spark: SparkSession, root: str) -> DataFrame:
     """The day within each cycle on which its water-deficit or heat alert first became true."""
     farm = Farm(spark, root)
-    return alerts.alert_onset(cycles_with_plots(farm.latest_cycles, farm.latest_plots), farm.weather_clean, farm.cfg)
+    return alerts.alert_onset(cycles_with_plots(farm.latest_cycles, farm.latest_plots), farm.weather_clean, farm.cfg,
+                              farm.max_window_days)
 
 
 # ---------------------------------------------------------------- reports

@@ -290,3 +290,35 @@ def test_box_stats_keep_the_group_without_a_name(spark):
     df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 2.0)], "crop string, y double")
     assert {r.crop: (r.n, r.whisker_low, r.whisker_high) for r in box_stats(df, "y", "crop").collect()} == {
         None: (2, 1.0, 3.0), "a": (1, 2.0, 2.0)}
+
+
+def test_first_crossings_match_a_walk_over_the_days(spark):
+    """Made-up amounts with missing days and gaps; windows of one day to far more than the highest block."""
+    from sillon.operators.first_crossing import first_crossings
+
+    rng, start = np.random.default_rng(12), D(2020, 1, 1)
+    limits, days = {"a": -20.0, "b": -3.0}, {}
+    for station in (1, 2):
+        for kind in limits:
+            for n in range(900):
+                if rng.random() > 0.1:
+                    value = round(float(rng.normal(0.02, 1.0)), 2) if rng.random() > 0.1 else None
+                    days[station, kind, start + dt.timedelta(days=n)] = value
+    windows = {(int(rng.integers(1, 4)), start + dt.timedelta(days=int(a)), start + dt.timedelta(days=int(a + length)))
+               for a, length in zip(rng.integers(-50, 950, 150), rng.integers(0, 800, 150))}
+    want = {}
+    for station, lo, hi in windows:
+        for kind, limit in limits.items():
+            cents, onset, below = 0, None, False
+            for n in range((hi - lo).days + 1):
+                cents += round(100 * (days.get((station, kind, lo + dt.timedelta(days=n))) or 0))
+                # Half up away from zero, to tenths.
+                tenths = (abs(cents) + 5) // 10 * (1 if cents > 0 else -1)
+                below = tenths < 10 * limit
+                onset = onset or (below and (lo + dt.timedelta(days=n), tenths / 10)) or None
+            if onset:
+                want[station, lo, hi, kind] = (*onset, below)
+    amounts = spark.createDataFrame([(s, k, limits[k], d, v) for (s, k, d), v in days.items()],
+                                    "station_id long, kind string, limit double, date date, amount double")
+    got = first_crossings(spark.createDataFrame(sorted(windows), "station_id long, sow_date date, harvest_date date"), amounts)
+    assert len(want) > 50 and {tuple(r[:4]): tuple(r[4:]) for r in got.collect()} == want
