@@ -135,6 +135,26 @@ def test_enriched_plan_has_no_nested_loop_or_python(spark, small_dir):
         assert bad not in plan
 
 
+def test_enrichment_reads_the_cycles_once(spark, small_dir):
+    from sillon.plans.farm import Farm
+    farm = Farm(spark, small_dir, reuse=False)
+    plan = farm.enriched._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation" in line and "recorded_at" in line for line in plan.splitlines()) == 1
+
+
+def test_windows_beside_and_across_gaps_of_the_weather(spark):
+    from sillon.operators.prefix_windows import window_totals
+    days = [(1, D(2024, 1, d), t) for d, t in ((3, 30.0), (4, None), (8, 33.0), (9, 31.0))]
+    w = cleaning.with_daily_stress(_weather(spark, [(s, d, t, 20.0, 25.0, 2.0, 1.0, TS(2024, 2, 1)) for s, d, t in days]))
+    spans = {(1, 2): None, (1, 3): (1, 2.0, 30.0), (4, 8): (2, 4.0, 33.0), (5, 7): (0, 0.0, None), (9, 20): (1, 2.0, 31.0),
+             (1, 31): (4, 8.0, 33.0), (10, 12): None, (9, 3): None}
+    windows = spark.createDataFrame([(1, D(2024, 1, a), D(2024, 1, b)) for a, b in spans] + [(2, D(2024, 1, 1), D(2024, 1, 9))],
+                                    "station_id long, sow_date date, harvest_date date")
+    got = {(r.sow_date.day, r.harvest_date.day): (r.cnt_rain_mm, r.sum_rain_mm / 1e9, r.max_temp_max)
+           for r in window_totals(windows, w).collect()}
+    assert got == {k: v for k, v in spans.items() if v is not None}
+
+
 def test_enriched_survives_repartition(spark, small_dir):
     from sillon.plans.farm import Farm
     a = Farm(spark, small_dir).enriched
