@@ -143,6 +143,23 @@ def test_silhouettes_match_every_pair(spark):
     assert np.allclose(segmentation.silhouettes(df, [2, 3], rows=40), want)
 
 
+def test_segment_reports_enrich_the_cycles_once(spark, tmp_path, small_dir, monkeypatch):
+    """Passes over the profiles read the written table, not the crop cycles again; elbows need no pair of plots."""
+    from sillon.plans import modeling
+    read = []
+    monkeypatch.setattr(segmentation, "content_key", lambda profiles, *s, f=segmentation.content_key: read.append(profiles) or f(profiles, *s))
+    monkeypatch.setattr(segmentation, "scaling_stats", lambda profiles, f=segmentation.scaling_stats: read.append(profiles) or f(profiles))
+    monkeypatch.setattr(segmentation, "silhouettes", None)
+    spark.conf.set("spark.sillon.workspace", str(tmp_path))
+    try:
+        assert modeling.segment_summary(spark, small_dir).count() == 3
+        assert modeling.segment_assignment(spark, small_dir).count() > 0
+        assert [r.k for r in modeling.kmeans_elbow(spark, small_dir).orderBy("k").collect()] == [2, 3, 4, 5, 6, 7]
+    finally:
+        spark.conf.unset("spark.sillon.workspace")
+    assert len(read) == 5 and not any("crop_cycles" in f for df in read for f in df.inputFiles())
+
+
 def test_bands_widen_with_the_horizon_and_hold_unseen_weeks(spark, small_dir):
     series = forecast.weekly_series(Farm(spark, small_dir).latest_quotes)
     cut = series.join(series.groupBy("crop").agg(F.max("week_end").alias("last")), "crop")
