@@ -270,7 +270,7 @@ def describe_enriched(spark: SparkSession, root: str) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.correlation_matrix(Farm(spark, root).enriched, CORRELATION_COLUMNS)
+    return profiling.correlation_matrix(Farm(spark, root).kept(*CORRELATION_COLUMNS), CORRELATION_COLUMNS)
 
 
 def top_correlations(spark: SparkSession, root: str) -> DataFrame:

@@ -10,8 +10,9 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from sillon.config import AGRONOMY
-from sillon.plans import jobs, loading, queries, reenrichment
+from sillon.config import AGRONOMY, MODELS
+from sillon.models import isolation
+from sillon.plans import jobs, loading, modeling, queries, reenrichment
 from sillon.plans.farm import Farm, farm_folder
 from sillon.sources import sinks
 from sillon.sources.parts import PartedTable
@@ -77,6 +78,16 @@ def test_saved_enrichment_depends_on_settings_and_inputs(spark, small_dir, tmp_p
     assert Farm(spark, root).enriched.count() <= 7
 
 
+def test_anomalies_enrich_the_cycles_once(spark, small_dir, monkeypatch):
+    """Counting, sampling and scoring read one written table instead of the crop cycles."""
+    read = []
+    monkeypatch.setattr(isolation, "fit_forest", lambda rows, *a, f=isolation.fit_forest: read.append(rows) or f(rows, *a))
+    farm = Farm(spark, small_dir, reuse=False)
+    scored = modeling._scored_cycles(farm)
+    assert not any("crop_cycles" in f for f in read[0].inputFiles() + scored.inputFiles())
+    assert scored.count() == farm.enriched.na.drop(subset=list(MODELS.features_anomaly)).count() > 0
+
+
 def _payload(station, day, fetched, rain):
     """A weather-service delivery of one day, made up for the test."""
     names = ("temperature_2m_max", "temperature_2m_min", "temperature_2m_mean", "precipitation_hours",
