@@ -8,7 +8,8 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from sillon.models import changepoints, forecast, isolation, segmentation, yield_model
+from sillon.config import ModelSettings
+from sillon.models import changepoints, forecast, isolation, regression_forest, segmentation, yield_model
 from sillon.operators.quantiles import exact_quantile
 from sillon.plans.farm import Farm
 
@@ -260,3 +261,23 @@ def test_saved_segments_take_new_and_changed_plots(spark, tmp_path):
     assert {k: (r.change, r.segment) for k, r in got.items()} == {
         "p0": ("changed", fitted["p2"]), "fresh": ("new", fitted["p1"])}
     assert fitted["p2"] == 0 and all(r.distance < 1 for r in got.values())
+
+
+def test_forest_splits_bootstrap_samples_where_the_error_falls_most(spark):
+    rng, cfg = np.random.default_rng(4), ModelSettings(num_trees=3, max_depth=1)
+    x, kind = rng.integers(0, 12, 400), rng.integers(0, 5, 400)
+    y = np.round(x * 0.2 + np.array([3.0, 9.0, 1.0, 8.0, 2.0])[kind] + rng.normal(0, 0.1, 400), 2)
+    rows = spark.createDataFrame([(i, float(a), int(b), float(c)) for i, (a, b, c) in enumerate(zip(x, kind, y))],
+                                 "id long, x double, kind int, y double")
+    key = F.xxhash64("id")
+    forests = [regression_forest.fit(df, ["x"], "kind", 5, "y", key, cfg) for df in (rows, rows.repartition(7).orderBy(F.rand(2)))]
+    assert (forests[0].value[:, 1:] == forests[1].value[:, 1:]).all() and (forests[0].right == forests[1].right).all()
+    keys = np.array([r[0] for r in rows.orderBy("id").select(key).collect()], dtype=np.int64).view(np.uint64)
+    for t in range(3):
+        weights = regression_forest._sample_weights(cfg.seed, t, keys)
+        assert 0.8 < weights.mean() < 1.2
+        # Kinds 1 and 3 yield far more than the others.
+        high = np.isin(kind, [1, 3])
+        assert forests[0].feature[t, 0] == 1 and forests[0].right[t, 0, :5].tolist() == [0, 1, 0, 1, 0]
+        means = [np.average(y[side], weights=weights[side]) for side in (~high, high)]
+        assert np.allclose(forests[0].value[t, 1:], means, atol=1e-6)
