@@ -142,6 +142,13 @@ def test_enrichment_reads_the_cycles_once(spark, small_dir):
     assert sum("Relation" in line and "recorded_at" in line for line in plan.splitlines()) == 1
 
 
+def test_calendars_collect_the_days_of_a_station_once(spark, small_dir):
+    from sillon.operators.prefix_windows import calendars
+    from sillon.plans.farm import Farm
+    plan = calendars(Farm(spark, small_dir).weather_clean)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("collect_list(") == 1
+
+
 def test_windows_beside_and_across_gaps_of_the_weather(spark):
     from sillon.operators.prefix_windows import window_totals
     days = [(1, D(2024, 1, d), t) for d, t in ((3, 30.0), (4, None), (8, 33.0), (9, 31.0))]
