@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import numpy as np
 from pyspark.sql import Window
@@ -142,6 +143,21 @@ def test_enrichment_reads_the_cycles_once(spark, small_dir):
     assert sum("Relation" in line and "recorded_at" in line for line in plan.splitlines()) == 1
 
 
+def test_enrichment_is_short_enough_to_be_compiled(spark, small_dir, capsys):
+    from sillon.plans.farm import Farm
+    farm = Farm(spark, small_dir, reuse=False)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        farm.enriched.explain("codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # Java only interprets methods of 8,000 bytes and more.
+    assert sizes and max(sizes) < 8_000
+
+
 def test_calendars_collect_the_days_of_a_station_once(spark, small_dir):
     from sillon.operators.prefix_windows import calendars
     from sillon.plans.farm import Farm
