@@ -281,3 +281,32 @@ def test_forest_splits_bootstrap_samples_where_the_error_falls_most(spark):
         assert forests[0].feature[t, 0] == 1 and forests[0].right[t, 0, :5].tolist() == [0, 1, 0, 1, 0]
         means = [np.average(y[side], weights=weights[side]) for side in (~high, high)]
         assert np.allclose(forests[0].value[t, 1:], means, atol=1e-6)
+
+
+def test_forest_reads_rows_of_the_smaller_of_two_siblings_only(spark, monkeypatch):
+    rows = spark.range(4_000).selectExpr("id", "id % 100 AS x", "CAST(id % 2 AS INT) AS crop", "IF(id % 100 < 20, 50.0, id % 100) AS y")
+    at_work = regression_forest._best_splits
+
+    def checked(*settings):
+        find = at_work(*settings)
+
+        def run(parts):
+            is_above = parts["right_smaller"].notna()
+            if is_above.any():
+                read = sum(np.frombuffer(b, dtype=np.int32).sum() for b in parts["counts"][~is_above])
+                assert 2 * read <= np.frombuffer(parts["counts"][is_above].iloc[0]).sum()
+            return find(parts)
+
+        return run
+
+    monkeypatch.setattr(regression_forest, "_best_splits", checked)
+    cfg = ModelSettings(num_trees=3, max_depth=4)
+    forest = regression_forest.fit(rows, ["x"], "crop", 2, "y", F.xxhash64("id"), cfg)
+    seen = rows.withColumn("key", F.xxhash64("id")).toPandas()
+    bins = regression_forest._bins(seen, forest.names, forest.cuts, forest.right.shape[2])
+    for t in range(3):
+        weights = regression_forest._sample_weights(cfg.seed, t, seen["key"].to_numpy().view(np.uint64))
+        for level in range(5):
+            node = regression_forest._descend(bins, np.arange(len(seen)), forest.feature[t], forest.right[t], level)
+            for i in np.unique(node):
+                assert abs(forest.value[t, i] - np.average(seen["y"][node == i], weights=weights[node == i])) < 1e-6 or not i
