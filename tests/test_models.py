@@ -284,7 +284,7 @@ def test_forest_splits_bootstrap_samples_where_the_error_falls_most(spark):
 
 
 def test_forest_reads_rows_of_the_smaller_of_two_siblings_only(spark, monkeypatch):
-    rows = spark.range(4_000).selectExpr("id", "id % 100 AS x", "CAST(id % 2 AS INT) AS crop", "IF(id % 100 < 20, 50.0, id % 100) AS y")
+    rows = spark.range(4_000).selectExpr("id", "id % 100 AS x", "CAST(id % 2 AS INT) AS crop", "IF(id % 100 < 20, 50D, id % 100) AS y")
     at_work = regression_forest._best_splits
 
     def checked(*settings):
